@@ -123,7 +123,7 @@ def build_model(
         F.count(F.lit(1)).alias("E")
     )
     cells = (
-        cell_classes.select(*CELL, F.col("candidatas").alias("K"), "primeira_turma")
+        cell_classes.select(*CELL, F.col("candidatas"), "primeira_turma")
         .join(enrolled_per_cell, CELL, "left")
         .join(packing.select(*CELL, "k0"), CELL, "left")
         .withColumn("E", F.coalesce(F.col("E"), F.lit(0)).cast("bigint"))
@@ -133,7 +133,7 @@ def build_model(
             F.lit(100 * n_all) * (F.lit(s_top) - F.col("serie_id")) + F.lit(5 * s_top * n_all),
         )
         .withColumn("free0", F.col("k0") * F.lit(m) - F.col("E"))
-        .withColumn("seat_limit", F.col("free0") + (F.col("K") - F.col("k0")) * F.lit(m))
+        .withColumn("seat_limit", F.col("free0") + (F.col("candidatas") - F.col("k0")) * F.lit(m))
         .withColumn("mand_cost", F.lit(cs) * F.col("E") + F.lit(ct) * F.col("k0"))
         .withColumn(
             "mand_value",
@@ -144,7 +144,7 @@ def build_model(
     cells = materialize(cells)
 
     summary = cells.agg(
-        F.sum(F.when(F.col("k0").isNotNull() & (F.col("k0") > F.col("K")), 1).otherwise(0)).alias("short"),
+        F.sum(F.when(F.col("k0").isNotNull() & (F.col("k0") > F.col("candidatas")), 1).otherwise(0)).alias("short"),
         F.sum(F.col("mand_cost").cast(DEC)).alias("cost"),
         F.sum("mand_value").alias("value"),
         F.sum(F.when(F.col("k0").isNull(), 1).otherwise(0)).alias("unpacked"),
@@ -293,19 +293,19 @@ def _cell_totals(model: AllocationModel, per_cell: DataFrame) -> DataFrame:
     full = model.cells.join(per_cell, CELL, "left").select(
         *CELL,
         "E",
-        "K",
+        "candidatas",
         "k0",
         "primeira_turma",
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
-        (F.col("k0") + F.coalesce(F.col("extra"), F.lit(0))).cast("bigint").alias("k"),
+        (F.col("k0") + F.coalesce(F.col("extra"), F.lit(0))).cast("bigint").alias("abertas"),
         "mand_value",
         F.coalesce(F.col("gain"), F.lit(0)).cast(DEC).alias("gain"),
     )
     return full.withColumn(
-        "cost", F.lit(cs) * (F.col("E") + F.col("n")) + F.lit(ct) * F.col("k")
+        "cost", F.lit(cs) * (F.col("E") + F.col("n")) + F.lit(ct) * F.col("abertas")
     ).withColumn(
         "value",
-        F.col("mand_value") + F.col("gain") - (F.col("k") - F.col("k0")).cast(DEC) * F.lit(penalty).cast(DEC),
+        F.col("mand_value") + F.col("gain") - (F.col("abertas") - F.col("k0")).cast(DEC) * F.lit(penalty).cast(DEC),
     ).drop("mand_value", "gain")
 
 
@@ -315,7 +315,7 @@ def _totals(choices: DataFrame) -> dict:
         F.sum("value").alias("value"),
         F.sum("E").alias("E"),
         F.sum("n").alias("n"),
-        F.sum("k").alias("k"),
+        F.sum("abertas").alias("k"),
     ).first()
     return {
         "cost": int(row["cost"] or 0),

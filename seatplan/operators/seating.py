@@ -35,7 +35,7 @@ def applicant_seats(choices: DataFrame, slots: DataFrame, seatable: DataFrame, m
     """The first ``n`` applicants of each cell, each with a class that has a free seat."""
     taken = slots.groupBy(*CELL, "slot").agg(F.sum("tamanho").alias("ocupados"))
     opened = choices.where(F.col("n") > 0).select(
-        *CELL, "n", "primeira_turma", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("k"))).alias("slot")
+        *CELL, "n", "primeira_turma", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("abertas"))).alias("slot")
     )
     # One row per opened class of a cell that admits applicants; a cell has
     # as many rows as it opens classes.
@@ -44,7 +44,7 @@ def applicant_seats(choices: DataFrame, slots: DataFrame, seatable: DataFrame, m
         opened.join(taken, [*CELL, "slot"], "left")
         .withColumn("livres", F.lit(max_students) - F.coalesce(F.col("ocupados"), F.lit(0)))
         .withColumn("antes", F.coalesce(F.sum("livres").over(by_slot), F.lit(0)))
-        .where(F.col("antes") < F.col("n"))
+        .where((F.col("antes") < F.col("n")) & (F.col("livres") > 0))
     )
     seats = free.select(
         *CELL,

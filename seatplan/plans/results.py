@@ -78,13 +78,13 @@ def slack_class_opening(run: PlanningRun) -> DataFrame:
 
     model = run.model
     per_cell = _slack_choices(model, 0.0)
-    ok = F.col("k0").isNotNull() & (F.col("k0") <= F.col("K"))
+    ok = F.col("k0").isNotNull() & (F.col("k0") <= F.col("candidatas"))
     return per_cell.select(
         *classes.CELL,
         F.col("E").alias("matriculados"),
-        F.col("K").alias("candidatas"),
+        "candidatas",
         F.when(ok, F.col("n")).alias("admitidos"),
-        F.when(ok, F.col("k")).alias("abertas"),
+        F.when(ok, F.col("abertas")).alias("abertas"),
         F.when(ok, F.col("value").cast("double") / F.lit(float(model.scale))).alias("valor"),
         F.when(ok, F.col("cost")).cast("bigint").alias("custo"),
     )
