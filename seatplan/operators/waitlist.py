@@ -14,15 +14,18 @@ def priority_order() -> list:
     return [F.coalesce(F.col("rank_inscricao"), F.lit(0)).desc(), F.col("id").asc()]
 
 
-def rank_waitlist(applicants: DataFrame, weights: DataFrame) -> DataFrame:
+def rank_waitlist(applicants: DataFrame, weights: DataFrame | None = None) -> DataFrame:
     """Applicants with a school, numbered ``posicao`` 1.. within their cell, with ``ganho``.
 
     ``ganho = peso_inscricao * peso_serie``; NULL when the grade has no
-    candidate class.  Numbering is skew-safe (a school with a large share of
+    candidate class (or when no ``weights`` are given).  Numbering is skew-safe (a school with a large share of
     the forms is split over many tasks).
     """
     with_school = applicants.where(F.col("escola_id").isNotNull())
     numbered = number_within(with_school, CELL, priority_order(), "posicao")
+    if weights is None:
+        return numbered
+    # ``weights`` has one row per grade (a fixed, small list).
     return numbered.join(F.broadcast(weights.select("serie_id", "peso_serie")), "serie_id", "left").withColumn(
         "ganho", F.col("peso_inscricao") * F.col("peso_serie")
     )

@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import blocks, classes
+from ..operators import blocks, classes, quality
+from ..operators.ordering import scratch_folder
 from ..sources.parameters import load_parameters as _load_parameters
 from ..sources.tables import read_table
-from . import results
+from ..streaming.intake import SignupIntake, stream_table
+from ..streaming.person_table import PersonTable
+from . import reports, results
 from .context import PlanningRun
 
 
@@ -140,3 +143,206 @@ def plan_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def seat_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plan as one list: every seated person's cod, origin and class."""
     return PlanningRun(spark, data_dir).seated.select("cod", "origem", "turma_id")
+
+
+# -- budgets and what-ifs -------------------------------------------------------------
+
+
+def _tight_budget(run: PlanningRun) -> int:
+    """The tight what-if budget: 40 money units per raw sign-up row."""
+    return 40 * reports.form_rows(run)
+
+
+def budget_allocation_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The optimal plan under a tight budget (40 per sign-up row), as totals."""
+    run = PlanningRun(spark, data_dir)
+    return reports.budget_row(run, run.allocate(_tight_budget(run), "exact"))
+
+
+def budget_allocation_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fast plan under the same tight budget with a proven bound on the optimum."""
+    run = PlanningRun(spark, data_dir)
+    return reports.bounded_row(run, run.allocate(_tight_budget(run), "bounded"))
+
+
+def budget_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best plan at ten budget levels (10, 20, ... 100 per sign-up row)."""
+    return reports.budget_sweep(PlanningRun(spark, data_dir))
+
+
+def within_year_replan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replan the current year: nobody changes grade, then allocate as usual."""
+    run = PlanningRun(spark, data_dir, otimiza_dentro_do_ano=1)
+    return results.plan_row(run, run.plan)
+
+
+def closed_intake_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan where applicants create no rooms but may fill spare seats."""
+    run = PlanningRun(spark, data_dir, possibilita_abertura_novas_turmas=0)
+    return results.plan_row(run, run.plan)
+
+
+def feasibility_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a plan can exist and, if not, why."""
+    return reports.feasibility_report(PlanningRun(spark, data_dir))
+
+
+def baseline_plan_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score of the simple plan: the classes enrolled students need, spare seats from the waiting list."""
+    return reports.baseline_plan_score(PlanningRun(spark, data_dir))
+
+
+def plan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule breaches of a crowded stand-in plan (everybody of a cell in one class)."""
+    return reports.plan_audit(PlanningRun(spark, data_dir))
+
+
+# -- published plan views ----------------------------------------------------------------
+
+
+def class_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class lists for coordinators: seated people with class, school, grade, region and contacts."""
+    return reports.class_lists(PlanningRun(spark, data_dir))
+
+
+def unreachable_seated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seated people without any phone or email."""
+    return reports.unreachable_seated(PlanningRun(spark, data_dir))
+
+
+def school_plan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per school and grade after planning: demand, classes, admissions, seats left, people waiting."""
+    return reports.school_plan_summary(PlanningRun(spark, data_dir))
+
+
+def regional_plan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region after planning: people seated by source, classes and their cost."""
+    return reports.regional_plan_summary(PlanningRun(spark, data_dir))
+
+
+def waitlist_remaining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applicants the plan could not seat, with their place in line."""
+    return reports.waitlist_remaining(PlanningRun(spark, data_dir))
+
+
+def region_demand_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before planning: demand by region and grade, schools asking and classes today."""
+    return reports.region_demand_report(PlanningRun(spark, data_dir))
+
+
+# -- data quality ---------------------------------------------------------------------------
+
+
+def raw_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows failing each data check, per input table."""
+    run = PlanningRun(spark, data_dir)
+    i = run.inputs
+    return quality.raw_input_check(i.aluno, i.formulario_inscricao, i.turma, i.escola, i.regiao, i.serie, run.settings)
+
+
+def signup_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sign-up forms that cannot be placed or prioritised, with the first reason.
+
+    Writes the quarantined forms and the usable forms (once each) as two
+    tables under ``out_dir`` (default: a new folder under the checkpoint
+    folder) and returns the quarantine table.
+    """
+    run = PlanningRun(spark, data_dir)
+    i = run.inputs
+    flagged = quality.signup_quarantine(i.formulario_inscricao, i.escola, i.serie, run.settings)
+    target = out_dir or scratch_folder(spark, "signup-quarantine")
+    flagged.where(F.col("motivo").isNotNull()).select(
+        "id", "motivo", "serie_id", "ano_referencia", "data_inscricao"
+    ).write.mode("overwrite").parquet(f"{target}/quarantine")
+    flagged.where(F.col("motivo").isNull()).drop("motivo").write.mode("overwrite").parquet(f"{target}/clean")
+    return spark.read.parquet(f"{target}/quarantine")
+
+
+def cpf_layout_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National numbers written in different layouts across both rosters."""
+    i = PlanningRun(spark, data_dir).inputs
+    return quality.cpf_layout_duplicates(i.aluno, i.formulario_inscricao)
+
+
+def duplicate_person_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People registered more than once in a roster, with the row deduplication keeps."""
+    i = PlanningRun(spark, data_dir).inputs
+    return quality.duplicate_person_report(i.aluno, i.formulario_inscricao)
+
+
+def roster_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each raw roster row is left out of next year's rosters."""
+    run = PlanningRun(spark, data_dir)
+    i = run.inputs
+    return quality.roster_exclusions(i.aluno, i.formulario_inscricao, i.turma, i.serie, run.settings)
+
+
+def applicant_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People who are both continuing students and applicants."""
+    run = PlanningRun(spark, data_dir)
+    return quality.applicant_overlap(run.enrolled, run.applicants)
+
+
+def late_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forms typed in late: signed up over 30 days before a form numbered earlier."""
+    return quality.late_forms(read_table(spark, data_dir, "formulario_inscricao"))
+
+
+def projected_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw roster row's grade now, next year, and whether it is offered."""
+    run = PlanningRun(spark, data_dir)
+    i = run.inputs
+    return quality.projected_grades(i.aluno, i.formulario_inscricao, i.turma, i.serie, run.settings)
+
+
+def grade_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How this year's students flow into next year per school and grade."""
+    run = PlanningRun(spark, data_dir)
+    i = run.inputs
+    return quality.grade_flow(i.aluno, i.turma, i.serie, run.settings)
+
+
+def distinct_people_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cheap estimate of distinct people per region across both raw rosters."""
+    i = PlanningRun(spark, data_dir).inputs
+    return quality.distinct_people_estimate(i.aluno, i.formulario_inscricao, i.turma, i.escola, i.regiao)
+
+
+def applicant_person_merge(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the sign-up forms into the persistent person table and return it."""
+    target = table_dir or scratch_folder(spark, "applicant-people")
+    table = PersonTable(spark, target)
+    table.merge(read_table(spark, data_dir, "formulario_inscricao"))
+    return table.read()
+
+
+# -- streaming intake --------------------------------------------------------------------------
+
+
+def _intake(spark: SparkSession, data_dir: str, out_dir: str | None) -> SignupIntake:
+    run = PlanningRun(spark, data_dir)
+    target = out_dir or scratch_folder(spark, "signup-stream")
+    intake = SignupIntake(spark, target, run.inputs.serie, run.inputs.escola, run.settings)
+    landing, glob = stream_table(spark, data_dir)
+    intake.run(landing, glob)
+    return intake
+
+
+def signup_stream_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Applicant roster kept current from a stream of sign-up forms."""
+    return _intake(spark, data_dir, out_dir).table("roster")
+
+
+def signup_stream_demand(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Running count of waiting applicants per school and grade from the form stream."""
+    return _intake(spark, data_dir, out_dir).table("demand")
+
+
+def signup_stream_waitlist(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each cell's ranked waiting list kept current from the form stream."""
+    return _intake(spark, data_dir, out_dir).table("waitlist")
+
+
+def signup_daily_volume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Forms and people per sign-up day from the form stream, late forms included."""
+    return _intake(spark, data_dir, out_dir).table("daily")
