@@ -6,16 +6,24 @@ code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _WHITESPACE_EDGES = r"^\s+|\s+$"
 
-# Accepted sign-up time layouts (after trimming):
-#   d/M/yyyy, optionally followed by " H:mm" or " H:mm:ss"
-#   yyyy-MM-dd, optionally followed by " HH:mm:ss"
-DAY_FIRST_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?$"
-ISO_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
+# Accepted sign-up time layouts (after trimming) and their rewrite into the
+# canonical text "yyyy-M-d H:mm:ss", marked with a leading control character:
+#   d/M/yyyy H:mm:ss, d/M/yyyy H:mm, d/M/yyyy, yyyy-MM-dd HH:mm:ss, yyyy-MM-dd
+_MARK = "\u0001"
+_DAY_FIRST = r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"
+_ISO_DATE = r"([0-9]{4})-([0-9]{2})-([0-9]{2})"
+SIGNUP_LAYOUTS = [
+    (rf"^{_DAY_FIRST} ([0-9]{{1,2}}):([0-9]{{2}}):([0-9]{{2}})$", _MARK + "$3-$2-$1 $4:$5:$6"),
+    (rf"^{_DAY_FIRST} ([0-9]{{1,2}}):([0-9]{{2}})$", _MARK + "$3-$2-$1 $4:$5:00"),
+    (rf"^{_DAY_FIRST}$", _MARK + "$3-$2-$1 00:00:00"),
+    (rf"^{_ISO_DATE} ([0-9]{{2}}):([0-9]{{2}}):([0-9]{{2}})$", _MARK + "$1-$2-$3 $4:$5:$6"),
+    (rf"^{_ISO_DATE}$", _MARK + "$1-$2-$3 00:00:00"),
+]
 
 
 def trimmed(col: Column | str) -> Column:
@@ -29,37 +37,30 @@ def is_blank(col: Column | str) -> Column:
     return F.coalesce(trimmed(col) == F.lit(""), F.lit(True))
 
 
-def _part(text: Column, pattern: str, group: int) -> Column:
-    raw = F.regexp_extract(text, pattern, group)
-    return F.when(raw != "", raw.cast("int"))
-
-
-def parse_signup_time(col: Column | str) -> Column:
-    """Parse a day-first sign-up time into ``timestamp_ntz``.
+def with_signup_time(df: DataFrame, source: str = "data_inscricao", out: str = "data_inscricao_ts") -> DataFrame:
+    """Add ``out``: the sign-up text in ``source`` parsed into ``timestamp_ntz``.
 
     ``d/M/yyyy[ H:mm[:ss]]`` or ``yyyy-MM-dd[ HH:mm:ss]``; the date must exist
     in the calendar, the hour is 0-23, minutes and seconds 0-59, and a missing
     time means midnight.  Anything else (empty text, words, a bare year,
     impossible dates, NULL) gives NULL.
+
+    The trimmed text is rewritten into one marked canonical layout; a text in
+    any other layout stays as it is and so carries no mark (texts that hold
+    the mark character themselves are rejected).  Spark's string-to-timestamp
+    cast then validates the calendar and the clock.  The rewritten text is
+    its own projection, so it is computed once per row.
     """
-    text = trimmed(col)
-    dmy = text.rlike(DAY_FIRST_PATTERN)
-    iso = text.rlike(ISO_PATTERN)
-
-    def pick(dmy_group: int, iso_group: int) -> Column:
-        return F.when(dmy, _part(text, DAY_FIRST_PATTERN, dmy_group)).when(
-            iso, _part(text, ISO_PATTERN, iso_group)
-        )
-
-    year, month, day = pick(3, 1), pick(2, 2), pick(1, 3)
-    hour = F.coalesce(pick(4, 4), F.lit(0))
-    minute = F.coalesce(pick(5, 5), F.lit(0))
-    second = F.coalesce(pick(6, 6), F.lit(0))
-    valid_clock = (hour <= 23) & (minute <= 59) & (second <= 59) & (year >= 1)
-    return F.when(
-        (dmy | iso) & valid_clock,
-        F.try_make_timestamp_ntz(year, month, day, hour, minute, second),
-    )
+    canonical = "_signup_canonical"
+    text = trimmed(source)
+    for pattern, replacement in SIGNUP_LAYOUTS:
+        text = F.regexp_replace(text, pattern, replacement)
+    staged = df.withColumn(canonical, text)
+    c = F.col(canonical)
+    body = F.substring(c, 2, 32)
+    rewritten = c.startswith(_MARK) & ~F.col(source).contains(_MARK) & ~body.startswith("0000")
+    parsed = F.when(rewritten, body.try_cast("timestamp_ntz"))
+    return staged.withColumn(out, parsed).drop(canonical)
 
 
 def next_grade_enrolled(serie_atual: Column, reprova: Column, within_year: int) -> Column:

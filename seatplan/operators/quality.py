@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.expressions import cpf_digits, next_grade_applicant, next_grade_enrolled, parse_signup_time
+from ..functions.expressions import cpf_digits, next_grade_applicant, next_grade_enrolled, with_signup_time
 from ..sources.parameters import RunSettings
 from .ordering import materialize
 from .rosters import active_grades, lowest_id_per_person
@@ -54,7 +54,7 @@ def raw_input_check(
         F.sum((~F.col("turma_ok")).cast("int")).alias("turma_desconhecida"),
         F.sum((F.col("reprova").isNull() | F.col("continua").isNull()).cast("int")).alias("flag_nula"),
     )
-    f = _shared_cpf(formulario, distinct_ids=True)
+    f = with_signup_time(_shared_cpf(formulario, distinct_ids=True), out="_t")
     f = _known(f, "escola_id", escola, "escola_id", "escola_ok")
     f = _known(f, "serie_id", F.broadcast(serie), "serie_id", "serie_ok")
     f_counts = f.agg(
@@ -66,7 +66,7 @@ def raw_input_check(
         F.sum(
             F.coalesce(~F.col("ano_referencia").between(y - 5, y), F.lit(True)).cast("int")
         ).alias("ano_invalido"),
-        F.sum(parse_signup_time("data_inscricao").isNull().cast("int")).alias("data_invalida"),
+        F.sum(F.col("_t").isNull().cast("int")).alias("data_invalida"),
     )
     t = _known(_known(turma, "escola_id", escola, "escola_id", "escola_ok"), "serie_id", F.broadcast(serie), "serie_id", "serie_ok")
     t_counts = t.agg(
@@ -92,7 +92,7 @@ def raw_input_check(
 
 def signup_quarantine(formulario: DataFrame, escola: DataFrame, serie: DataFrame, settings: RunSettings) -> DataFrame:
     """Every distinct form with ``motivo``: the first reason it cannot be placed or prioritised, else NULL."""
-    forms = distinct_forms(formulario)
+    forms = with_signup_time(distinct_forms(formulario), out="_t")
     forms = _known(forms, "escola_id", escola, "escola_id", "escola_ok")
     projected = next_grade_applicant(
         F.col("serie_id"), F.col("ano_referencia"), settings.ano_planejamento, settings.otimiza_dentro_do_ano
@@ -103,9 +103,9 @@ def signup_quarantine(formulario: DataFrame, escola: DataFrame, serie: DataFrame
         F.when(F.col("cpf").isNull(), "cpf_nulo")
         .when(~F.col("escola_ok"), "escola_desconhecida")
         .when(F.col("serie_ok").isNull(), "serie_fora_da_oferta")
-        .when(parse_signup_time("data_inscricao").isNull(), "data_invalida")
+        .when(F.col("_t").isNull(), "data_invalida")
     )
-    return forms.withColumn("motivo", motivo).drop("_proj", "escola_ok", "serie_ok")
+    return forms.withColumn("motivo", motivo).drop("_proj", "escola_ok", "serie_ok", "_t")
 
 
 def cpf_layout_duplicates(aluno: DataFrame, formulario: DataFrame) -> DataFrame:
@@ -263,8 +263,8 @@ def late_forms(formulario: DataFrame, threshold_seconds: int = 30 * 86400) -> Da
     partition plus the maxima of the partitions before it (a table with one
     row per partition), so no task holds all forms.
     """
-    forms = distinct_forms(formulario.select("id", "data_inscricao")).select(
-        "id", parse_signup_time("data_inscricao").alias("t")
+    forms = with_signup_time(distinct_forms(formulario.select("id", "data_inscricao")), out="t").select(
+        "id", "t"
     ).where(F.col("t").isNotNull())
     n = int(forms.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     ranged = materialize(

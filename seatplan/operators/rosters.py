@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.expressions import next_grade_applicant, next_grade_enrolled, parse_signup_time
+from ..functions.expressions import next_grade_applicant, next_grade_enrolled, with_signup_time
 from ..sources.parameters import RunSettings
 from ..sources.tables import CONTACT_COLUMNS
 from .ordering import dense_rank_desc
@@ -90,7 +90,7 @@ def applicant_projection(formulario: DataFrame, settings: RunSettings) -> DataFr
 
 def applicant_base(formulario: DataFrame, serie: DataFrame, settings: RunSettings) -> DataFrame:
     """Applicant roster before weighting: deduplicated, projected, offered grades, parsed time."""
-    projected = _offered(applicant_projection(formulario, settings), serie)
+    projected = with_signup_time(_offered(applicant_projection(formulario, settings), serie))
     return projected.select(
         F.concat(F.lit("formulario_"), F.col("id").cast("string")).alias("cod"),
         "id",
@@ -98,7 +98,7 @@ def applicant_base(formulario: DataFrame, serie: DataFrame, settings: RunSetting
         "cpf",
         "escola_id",
         "serie_id",
-        parse_signup_time("data_inscricao").alias("data_inscricao"),
+        F.col("data_inscricao_ts").alias("data_inscricao"),
         F.lit(None).cast("int").alias("status_id"),
         *CONTACT_COLUMNS,
     )

@@ -29,7 +29,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.expressions import parse_signup_time
+from ..functions.expressions import with_signup_time
 from ..operators import quality, rosters, waitlist
 from ..operators.classes import CELL
 from ..sources.parameters import RunSettings
@@ -97,7 +97,7 @@ class SignupIntake:
 
         # sign-up days: a ledger of distinct (form, day, cpf) keeps late forms and replays exact
         days = (
-            forms.select("id", "cpf", parse_signup_time("data_inscricao").alias("t"))
+            with_signup_time(forms.select("id", "cpf", "data_inscricao"), out="t")
             .where(F.col("t").isNotNull())
             .select("id", "cpf", F.to_date("t").alias("dia"))
         )
@@ -117,7 +117,9 @@ class SignupIntake:
             F.col("serie_id")
             + (F.lit(self.settings.ano_planejamento) - F.col("ano_referencia")) * F.lit(1 - self.settings.otimiza_dentro_do_ano),
         )
-        offered = projected.join(F.broadcast(rosters.active_grades(self.serie)), "serie_id", "left_semi")
+        offered = with_signup_time(
+            projected.join(F.broadcast(rosters.active_grades(self.serie)), "serie_id", "left_semi")
+        )
         return offered.select(
             F.concat(F.lit("formulario_"), F.col("id").cast("string")).alias("cod"),
             "id",
@@ -125,7 +127,7 @@ class SignupIntake:
             "cpf",
             "escola_id",
             "serie_id",
-            parse_signup_time("data_inscricao").alias("data_inscricao"),
+            F.col("data_inscricao_ts").alias("data_inscricao"),
             F.lit(None).cast("int").alias("status_id"),
             "email_aluno",
             "telefone_aluno",
