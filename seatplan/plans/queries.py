@@ -319,10 +319,10 @@ def applicant_person_merge(spark: SparkSession, data_dir: str, table_dir: str |
 # -- streaming intake --------------------------------------------------------------------------
 
 
-def _intake(spark: SparkSession, data_dir: str, out_dir: str | None) -> SignupIntake:
+def _intake(spark: SparkSession, data_dir: str, out_dir: str | None, output: str) -> SignupIntake:
     run = PlanningRun(spark, data_dir)
     target = out_dir or scratch_folder(spark, "signup-stream")
-    intake = SignupIntake(spark, target, run.inputs.serie, run.inputs.escola, run.settings)
+    intake = SignupIntake(spark, target, run.inputs.serie, run.inputs.escola, run.settings, outputs=(output,))
     landing, glob = stream_table(spark, data_dir)
     intake.run(landing, glob)
     return intake
@@ -330,19 +330,19 @@ def _intake(spark: SparkSession, data_dir: str, out_dir: str | None) -> SignupIn
 
 def signup_stream_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Applicant roster kept current from a stream of sign-up forms."""
-    return _intake(spark, data_dir, out_dir).table("roster")
+    return _intake(spark, data_dir, out_dir, "roster").table("roster")
 
 
 def signup_stream_demand(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running count of waiting applicants per school and grade from the form stream."""
-    return _intake(spark, data_dir, out_dir).table("demand")
+    return _intake(spark, data_dir, out_dir, "demand").table("demand")
 
 
 def signup_stream_waitlist(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each cell's ranked waiting list kept current from the form stream."""
-    return _intake(spark, data_dir, out_dir).table("waitlist")
+    return _intake(spark, data_dir, out_dir, "waitlist").table("waitlist")
 
 
 def signup_daily_volume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Forms and people per sign-up day from the form stream, late forms included."""
-    return _intake(spark, data_dir, out_dir).table("daily")
+    return _intake(spark, data_dir, out_dir, "daily").table("daily")

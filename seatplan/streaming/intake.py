@@ -43,8 +43,19 @@ RESULTS = ("people", "roster", "demand", "waitlist", "daily", "ledger", "quarant
 class SignupIntake:
     """State and results of the sign-up stream under ``out_dir``."""
 
-    def __init__(self, spark: SparkSession, out_dir: str, serie: DataFrame, escola: DataFrame, settings: RunSettings):
+    def __init__(
+        self,
+        spark: SparkSession,
+        out_dir: str,
+        serie: DataFrame,
+        escola: DataFrame,
+        settings: RunSettings,
+        outputs: tuple[str, ...] = ("roster", "demand", "waitlist", "daily"),
+    ):
+        """``outputs`` picks the results kept current each batch; the person state and
+        the quarantine are always kept."""
         self.spark = spark
+        self.outputs = set(outputs)
         self.out_dir = out_dir.rstrip("/")
         self.serie = serie
         self.escola = escola
@@ -81,20 +92,25 @@ class SignupIntake:
         people = self.tables["people"].read(batch_id)
 
         roster_base = self._roster(people)
-        total = roster_base.count()
-        roster = rosters.add_signup_priority(roster_base, total)
-        self.tables["roster"].write(roster.select(*ROSTER_COLUMNS), batch_id)
-        demand = (
-            roster_base.where(F.col("escola_id").isNotNull())
-            .groupBy(*CELL)
-            .agg(F.count(F.lit(1)).alias("applicants"))
-        )
-        self.tables["demand"].write(demand, batch_id)
-        ranked = waitlist.rank_waitlist(roster)
-        self.tables["waitlist"].write(
-            ranked.select("escola_id", "serie_id", "id", "peso_inscricao", "posicao"), batch_id
-        )
-
+        if "roster" in self.outputs:
+            self.tables["roster"].write(roster_base.select(*ROSTER_COLUMNS), batch_id)
+        if "demand" in self.outputs:
+            demand = (
+                roster_base.where(F.col("escola_id").isNotNull())
+                .groupBy(*CELL)
+                .agg(F.count(F.lit(1)).alias("applicants"))
+            )
+            self.tables["demand"].write(demand, batch_id)
+        if "waitlist" in self.outputs:
+            total = roster_base.count()
+            ranked = waitlist.rank_waitlist(rosters.add_signup_priority(roster_base, total))
+            self.tables["waitlist"].write(
+                ranked.select("escola_id", "serie_id", "id", "peso_inscricao", "posicao"), batch_id
+            )
+        if "daily" in self.outputs:
+            self._daily(forms, batch_id)
+
+    def _daily(self, forms: DataFrame, batch_id: int) -> None:
         # sign-up days: a ledger of distinct (form, day, cpf) keeps late forms and replays exact
         days = (
             with_signup_time(forms.select("id", "cpf", "data_inscricao"), out="t")
