@@ -346,3 +346,11 @@ def signup_stream_waitlist(spark: SparkSession, data_dir: str, out_dir: str | No
 def signup_daily_volume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Forms and people per sign-up day from the form stream, late forms included."""
     return _intake(spark, data_dir, out_dir, "daily").table("daily")
+
+
+def continuation_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected continuing students per school and grade, learned from this year's stay-on flags."""
+    from ..operators.forecast import continuation_forecast as forecast
+
+    i = PlanningRun(spark, data_dir).inputs
+    return forecast(i.aluno, i.turma, i.escola)
