@@ -56,7 +56,7 @@ from pyspark.sql import types as T
 
 from ..sources.parameters import RunSettings
 from .classes import CELL
-from .ordering import materialize, number_within
+from .ordering import keep, materialize, number_within
 
 DEC = T.DecimalType(38, 0)
 
@@ -141,7 +141,7 @@ def build_model(
             - F.col("k0").cast(DEC) * F.lit(5 * s_top * n_all * m).cast(DEC),
         )
     )
-    cells = materialize(cells)
+    cells = keep(cells)
 
     summary = cells.agg(
         F.sum(F.when(F.col("k0").isNotNull() & (F.col("k0") > F.col("candidatas")), 1).otherwise(0)).alias("short"),
@@ -331,7 +331,7 @@ def _infeasible(model: AllocationModel, budget: int) -> Allocation:
 
 
 def _finish(model: AllocationModel, budget: int, choices: DataFrame, status: str, upper: float | None = None) -> Allocation:
-    choices = materialize(choices)
+    choices = keep(choices)
     t = _totals(choices)
     return Allocation(
         status, budget, choices, t["value"], model.scale, t["cost"], t["E"], t["n"], t["k"],
@@ -521,7 +521,7 @@ def solve(model: AllocationModel, budget: int, mode: str = "exact") -> Allocatio
     if not model.structurally_feasible or model.mandatory_cost > budget:
         return _infeasible(model, budget)
     slack = _slack_choices(model, 0.0)
-    slack = materialize(slack)
+    slack = keep(slack)
     t = _totals(slack)
     if t["cost"] <= budget:
         return Allocation("optimal", budget, slack, t["value"], model.scale, t["cost"], t["E"], t["n"], t["k"],
@@ -548,7 +548,7 @@ def solve(model: AllocationModel, budget: int, mode: str = "exact") -> Allocatio
 
     # exact: reduce the options, then solve the remaining core exactly
     allowed = (bound["bound"] - lower_value) * (1 + 1e-9) + 1e-6 * model.scale + 1.0
-    options = materialize(_surviving_options(model, bound["price"], allowed))
+    options = keep(_surviving_options(model, bound["price"], allowed))
     per_cell = options.groupBy(*CELL).agg(F.count(F.lit(1)).alias("choices"))
     fixed = options.join(per_cell.where(F.col("choices") == 1), CELL, "left_semi")
     core = options.join(per_cell.where(F.col("choices") > 1), CELL, "left_semi")

@@ -7,8 +7,9 @@ numbers with a range-partitioned sort instead:
 
 1. ``repartitionByRange`` on (group keys, order keys) - the sort key includes
    the order columns, so a hot group is split over many partitions;
-2. the sorted partitions are checkpointed, which pins the partition each row
-   landed in (and cuts the lineage);
+2. the sorted partitions are persisted, which pins the partition each row
+   landed in for both uses below (a recomputed block reuses the same
+   range-partitioned shuffle, so rows land in the same partitions again);
 3. each row gets its position (and running sums) inside its
    (partition, group) piece;
 4. a small table with one row per (partition, group) piece gives each piece
@@ -23,6 +24,7 @@ import os
 import tempfile
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -48,11 +50,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and continue from the written copy."""
+    """Write ``df`` to the checkpoint folder and continue from the written copy (cuts the lineage)."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """Persist ``df`` (memory, spilling to disk) for reuse by several later steps.
+
+    Lazy: it is computed by the first job that needs it.  A lost block is
+    recomputed from the lineage, which reuses the same shuffles, so values
+    that depend on the partitioning (such as partition ids after a
+    range-partitioned exchange) come out the same.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
         return num_partitions
@@ -97,7 +110,7 @@ def number_within(
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())
     )
-    pinned = materialize(ranged)
+    pinned = keep(ranged)
 
     piece_aggs = [F.count(F.lit(1)).alias("_cnt"), F.min(_MID).alias("_first")]
     piece_aggs += [F.sum(f"_v_{name}").alias(f"_tot_{name}") for name in sum_cols]
@@ -127,6 +140,30 @@ def number_within(
     return result.drop(*helper)
 
 
+def dense_rank_time_desc(df: DataFrame, time_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col`` = dense rank of the second-precision timestamp ``time_col``, latest = 1; NULL stays NULL.
+
+    The distinct timestamps are ranked inside their calendar day (a day holds
+    at most 86,400 distinct seconds, so each window partition is bounded by
+    the clock, not by the data), and each day is offset by the distinct
+    timestamps of the later days (a table with one row per calendar day).
+    Repeated timestamps collapse map-side before any shuffle.
+    """
+    day = "_rank_day"
+    stamps = df.select(time_col).where(F.col(time_col).isNotNull()).distinct().withColumn(day, F.to_date(time_col))
+    per_day = stamps.groupBy(day).agg(F.count(F.lit(1)).alias("_per_day"))
+    # one row per calendar day present in the data
+    later = Window.orderBy(F.col(day).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select(day, F.coalesce(F.sum("_per_day").over(later), F.lit(0)).alias("_day_offset"))
+    within = Window.partitionBy(day).orderBy(F.col(time_col).desc())
+    ranked = (
+        stamps.withColumn("_in_day", F.row_number().over(within))
+        .join(offsets, day, "inner")
+        .select(time_col, (F.col("_in_day") + F.col("_day_offset")).cast("bigint").alias(out_col))
+    )
+    return df.join(ranked, time_col, "left")
+
+
 def dense_rank_desc(
     df: DataFrame, value_col: str, out_col: str, num_partitions: int | None = None
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import cpf_digits, next_grade_applicant, next_grade_enrolled, with_signup_time
 from ..sources.parameters import RunSettings
-from .ordering import materialize
+from .ordering import keep
 from .rosters import active_grades, lowest_id_per_person
 
 
@@ -267,7 +267,7 @@ def late_forms(formulario: DataFrame, threshold_seconds: int = 30 * 86400) -> Da
         "id", "t"
     ).where(F.col("t").isNotNull())
     n = int(forms.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = materialize(
+    ranged = keep(
         forms.repartitionByRange(n, "id").sortWithinPartitions("id").withColumn("_p", F.spark_partition_id())
     )
     before = Window.partitionBy("_p").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.expressions import next_grade_applicant, next_grade_enrolled, with_signup_time
 from ..sources.parameters import RunSettings
 from ..sources.tables import CONTACT_COLUMNS
-from .ordering import dense_rank_desc
+from .ordering import dense_rank_time_desc
 
 ENROLLED_COLUMNS = ["cod", "id", "nome", "cpf", "cluster", "escola_id", "serie_id", *CONTACT_COLUMNS]
 APPLICANT_COLUMNS = [
@@ -110,7 +110,7 @@ def add_signup_priority(applicants: DataFrame, total: int) -> DataFrame:
     ``peso_inscricao = rank / total`` where ``total`` is the roster's row
     count, so the earliest sign-up weighs most; an unparseable time weighs 0.
     """
-    ranked = dense_rank_desc(applicants, "data_inscricao", "rank_inscricao")
+    ranked = dense_rank_time_desc(applicants, "data_inscricao", "rank_inscricao")
     divisor = F.lit(float(max(total, 1)))
     return ranked.withColumn(
         "peso_inscricao",

@@ -1,9 +1,9 @@
 """A planning run: the shared intermediate tables of one set of inputs and settings.
 
-Each property is built once and written to the checkpoint folder (see
-:func:`seatplan.operators.ordering.materialize`), because most tables feed
-several later steps; this also keeps lineages short, so a lost executor
-recomputes a step, not the whole run.
+Each property is built once and persisted (see
+:func:`seatplan.operators.ordering.keep`), because most tables feed several
+later steps.  The allocation's chunk table, which the price search reads many
+times, is checkpointed, which also cuts the lineage of everything before it.
 """
 
 from __future__ import annotations
@@ -126,3 +126,51 @@ class PlanningRun:
     @cached_property
     def seated(self) -> DataFrame:
         return materialize(self.seats())
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str) -> tuple:
+    """Size and modification time of every input table (file-system metadata only, no Spark job)."""
+    from ..sources.tables import INPUT_TABLES
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    marks = []
+    for name in INPUT_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            marks.append((name, None))
+            continue
+        status = fs.getFileStatus(path)
+        if status.isDirectory():
+            summary = fs.getContentSummary(path)
+            latest = max((s.getModificationTime() for s in fs.listStatus(path)), default=0)
+            marks.append((name, summary.getLength(), summary.getFileCount(), latest))
+        else:
+            marks.append((name, status.getLen(), status.getModificationTime()))
+    return tuple(marks)
+
+
+_RUNS: dict = {}
+
+
+def planning_run(spark: SparkSession, data_dir: str, **overrides: int) -> PlanningRun:
+    """The planning run of ``data_dir`` with ``overrides``, shared by every report of the same session.
+
+    Reports of one plan (class lists, summaries, indicators...) need the same
+    rosters, classes and allocation; building them once per session and input
+    version avoids recomputing the plan for each report.  The inputs'
+    size and modification time are part of the key, so changed inputs give a
+    new run.
+    """
+    key = (
+        spark.sparkContext.applicationId,
+        data_dir,
+        tuple(sorted(overrides.items())),
+        input_fingerprint(spark, data_dir),
+    )
+    run = _RUNS.get(key)
+    if run is None:
+        run = PlanningRun(spark, data_dir, **overrides)
+        _RUNS[key] = run
+    return run

@@ -17,7 +17,7 @@ from ..sources.tables import read_table
 from ..streaming.intake import SignupIntake, stream_table
 from ..streaming.person_table import PersonTable
 from . import reports, results
-from .context import PlanningRun
+from .context import PlanningRun, planning_run
 
 
 # -- settings and rosters ------------------------------------------------------
@@ -30,17 +30,17 @@ def load_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrolled_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next year's enrolled roster: continuing students, one row per person, projected grade, offered grades."""
-    return PlanningRun(spark, data_dir).enrolled
+    return planning_run(spark, data_dir).enrolled
 
 
 def applicant_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next year's applicant roster with projected grade, parsed sign-up time and priority weight."""
-    return PlanningRun(spark, data_dir).applicants.drop("rank_inscricao")
+    return planning_run(spark, data_dir).applicants.drop("rank_inscricao")
 
 
 def signup_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned applicant's sign-up rank (latest = 1) and weight (earlier = heavier)."""
-    return PlanningRun(spark, data_dir).applicants.select(
+    return planning_run(spark, data_dir).applicants.select(
         "id", "data_inscricao", F.col("rank_inscricao").cast("bigint"), "peso_inscricao"
     )
 
@@ -50,33 +50,33 @@ def signup_priority(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """People needing a seat next year per school and grade, enrolled and applicants apart."""
-    return PlanningRun(spark, data_dir).demand
+    return planning_run(spark, data_dir).demand
 
 
 def existing_class_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """This year's classes and seats per school and grade."""
-    run = PlanningRun(spark, data_dir)
+    run = planning_run(spark, data_dir)
     return classes.existing_class_capacity(run.inputs.turma, run.settings)
 
 
 def cell_room_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate rooms each existing class yields next year, per school and grade with demand."""
-    return PlanningRun(spark, data_dir).room_plan
+    return planning_run(spark, data_dir).room_plan
 
 
 def candidate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next year's candidate classes with names, constants and ids 1..n."""
-    return PlanningRun(spark, data_dir).candidates.select(*classes.CANDIDATE_COLUMNS)
+    return planning_run(spark, data_dir).candidates.select(*classes.CANDIDATE_COLUMNS)
 
 
 def grade_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objective weight of each candidate grade; younger grades weigh more."""
-    return PlanningRun(spark, data_dir).weights
+    return planning_run(spark, data_dir).weights
 
 
 def person_class_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every person of either roster paired with each candidate class of their cell."""
-    run = PlanningRun(spark, data_dir)
+    run = planning_run(spark, data_dir)
     return classes.person_class_options(run.enrolled, run.applicants, run.candidates)
 
 
@@ -85,22 +85,22 @@ def person_class_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blocks of continuing classmates that must sit together, with their size."""
-    return PlanningRun(spark, data_dir).blocks
+    return planning_run(spark, data_dir).blocks
 
 
 def classmate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered pairs of continuing classmates moving to the same school and grade."""
-    return blocks.classmate_pairs(PlanningRun(spark, data_dir).enrolled)
+    return blocks.classmate_pairs(planning_run(spark, data_dir).enrolled)
 
 
 def block_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least classes holding every block whole, per school and grade, against the candidates."""
-    return PlanningRun(spark, data_dir).packing
+    return planning_run(spark, data_dir).packing
 
 
 def waitlist_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's waiting list in priority order with the value of seating each applicant."""
-    return PlanningRun(spark, data_dir).ranked.select(
+    return planning_run(spark, data_dir).ranked.select(
         "escola_id", "serie_id", "id", "peso_inscricao", "posicao", "ganho"
     )
 
@@ -110,7 +110,7 @@ def waitlist_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slack_class_opening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best admissions and class openings per cell when the budget does not bind."""
-    return results.slack_class_opening(PlanningRun(spark, data_dir))
+    return results.slack_class_opening(planning_run(spark, data_dir))
 
 
 def allocation_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -122,27 +122,27 @@ def allocation_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def placed_enrolled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Result table sol_alunos: every continuing enrolled student with their class."""
-    return results.placed_enrolled(PlanningRun(spark, data_dir))
+    return results.placed_enrolled(planning_run(spark, data_dir))
 
 
 def admitted_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Result table sol_priorizacao_formulario: admitted applicants with their class."""
-    return results.admitted_applicants(PlanningRun(spark, data_dir))
+    return results.admitted_applicants(planning_run(spark, data_dir))
 
 
 def opened_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Result table sol_turmas: opened classes with their headcount."""
-    return results.opened_classes(PlanningRun(spark, data_dir))
+    return results.opened_classes(planning_run(spark, data_dir))
 
 
 def plan_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Result view indicadores: the plan's eight indicators."""
-    return results.plan_kpis(PlanningRun(spark, data_dir))
+    return results.plan_kpis(planning_run(spark, data_dir))
 
 
 def seat_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plan as one list: every seated person's cod, origin and class."""
-    return PlanningRun(spark, data_dir).seated.select("cod", "origem", "turma_id")
+    return planning_run(spark, data_dir).seated.select("cod", "origem", "turma_id")
 
 
 # -- budgets and what-ifs -------------------------------------------------------------
@@ -155,46 +155,46 @@ def _tight_budget(run: PlanningRun) -> int:
 
 def budget_allocation_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The optimal plan under a tight budget (40 per sign-up row), as totals."""
-    run = PlanningRun(spark, data_dir)
+    run = planning_run(spark, data_dir)
     return reports.budget_row(run, run.allocate(_tight_budget(run), "exact"))
 
 
 def budget_allocation_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fast plan under the same tight budget with a proven bound on the optimum."""
-    run = PlanningRun(spark, data_dir)
+    run = planning_run(spark, data_dir)
     return reports.bounded_row(run, run.allocate(_tight_budget(run), "bounded"))
 
 
 def budget_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best plan at ten budget levels (10, 20, ... 100 per sign-up row)."""
-    return reports.budget_sweep(PlanningRun(spark, data_dir))
+    return reports.budget_sweep(planning_run(spark, data_dir))
 
 
 def within_year_replan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replan the current year: nobody changes grade, then allocate as usual."""
-    run = PlanningRun(spark, data_dir, otimiza_dentro_do_ano=1)
+    run = planning_run(spark, data_dir, otimiza_dentro_do_ano=1)
     return results.plan_row(run, run.plan)
 
 
 def closed_intake_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan where applicants create no rooms but may fill spare seats."""
-    run = PlanningRun(spark, data_dir, possibilita_abertura_novas_turmas=0)
+    run = planning_run(spark, data_dir, possibilita_abertura_novas_turmas=0)
     return results.plan_row(run, run.plan)
 
 
 def feasibility_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a plan can exist and, if not, why."""
-    return reports.feasibility_report(PlanningRun(spark, data_dir))
+    return reports.feasibility_report(planning_run(spark, data_dir))
 
 
 def baseline_plan_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score of the simple plan: the classes enrolled students need, spare seats from the waiting list."""
-    return reports.baseline_plan_score(PlanningRun(spark, data_dir))
+    return reports.baseline_plan_score(planning_run(spark, data_dir))
 
 
 def plan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule breaches of a crowded stand-in plan (everybody of a cell in one class)."""
-    return reports.plan_audit(PlanningRun(spark, data_dir))
+    return reports.plan_audit(planning_run(spark, data_dir))
 
 
 # -- published plan views ----------------------------------------------------------------
@@ -202,32 +202,32 @@ def plan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class lists for coordinators: seated people with class, school, grade, region and contacts."""
-    return reports.class_lists(PlanningRun(spark, data_dir))
+    return reports.class_lists(planning_run(spark, data_dir))
 
 
 def unreachable_seated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seated people without any phone or email."""
-    return reports.unreachable_seated(PlanningRun(spark, data_dir))
+    return reports.unreachable_seated(planning_run(spark, data_dir))
 
 
 def school_plan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per school and grade after planning: demand, classes, admissions, seats left, people waiting."""
-    return reports.school_plan_summary(PlanningRun(spark, data_dir))
+    return reports.school_plan_summary(planning_run(spark, data_dir))
 
 
 def regional_plan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region after planning: people seated by source, classes and their cost."""
-    return reports.regional_plan_summary(PlanningRun(spark, data_dir))
+    return reports.regional_plan_summary(planning_run(spark, data_dir))
 
 
 def waitlist_remaining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applicants the plan could not seat, with their place in line."""
-    return reports.waitlist_remaining(PlanningRun(spark, data_dir))
+    return reports.waitlist_remaining(planning_run(spark, data_dir))
 
 
 def region_demand_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before planning: demand by region and grade, schools asking and classes today."""
-    return reports.region_demand_report(PlanningRun(spark, data_dir))
+    return reports.region_demand_report(planning_run(spark, data_dir))
 
 
 # -- data quality ---------------------------------------------------------------------------
@@ -235,7 +235,7 @@ def region_demand_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows failing each data check, per input table."""
-    run = PlanningRun(spark, data_dir)
+    run = planning_run(spark, data_dir)
     i = run.inputs
     return quality.raw_input_check(i.aluno, i.formulario_inscricao, i.turma, i.escola, i.regiao, i.serie, run.settings)
 
@@ -247,7 +247,7 @@ def signup_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
     tables under ``out_dir`` (default: a new folder under the checkpoint
     folder) and returns the quarantine table.
     """
-    run = PlanningRun(spark, data_dir)
+    run = planning_run(spark, data_dir)
     i = run.inputs
     flagged = quality.signup_quarantine(i.formulario_inscricao, i.escola, i.serie, run.settings)
     target = out_dir or scratch_folder(spark, "signup-quarantine")
@@ -260,26 +260,26 @@ def signup_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def cpf_layout_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """National numbers written in different layouts across both rosters."""
-    i = PlanningRun(spark, data_dir).inputs
+    i = planning_run(spark, data_dir).inputs
     return quality.cpf_layout_duplicates(i.aluno, i.formulario_inscricao)
 
 
 def duplicate_person_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """People registered more than once in a roster, with the row deduplication keeps."""
-    i = PlanningRun(spark, data_dir).inputs
+    i = planning_run(spark, data_dir).inputs
     return quality.duplicate_person_report(i.aluno, i.formulario_inscricao)
 
 
 def roster_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each raw roster row is left out of next year's rosters."""
-    run = PlanningRun(spark, data_dir)
+    run = planning_run(spark, data_dir)
     i = run.inputs
     return quality.roster_exclusions(i.aluno, i.formulario_inscricao, i.turma, i.serie, run.settings)
 
 
 def applicant_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """People who are both continuing students and applicants."""
-    run = PlanningRun(spark, data_dir)
+    run = planning_run(spark, data_dir)
     return quality.applicant_overlap(run.enrolled, run.applicants)
 
 
@@ -290,21 +290,21 @@ def late_forms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def projected_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw roster row's grade now, next year, and whether it is offered."""
-    run = PlanningRun(spark, data_dir)
+    run = planning_run(spark, data_dir)
     i = run.inputs
     return quality.projected_grades(i.aluno, i.formulario_inscricao, i.turma, i.serie, run.settings)
 
 
 def grade_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """How this year's students flow into next year per school and grade."""
-    run = PlanningRun(spark, data_dir)
+    run = planning_run(spark, data_dir)
     i = run.inputs
     return quality.grade_flow(i.aluno, i.turma, i.serie, run.settings)
 
 
 def distinct_people_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cheap estimate of distinct people per region across both raw rosters."""
-    i = PlanningRun(spark, data_dir).inputs
+    i = planning_run(spark, data_dir).inputs
     return quality.distinct_people_estimate(i.aluno, i.formulario_inscricao, i.turma, i.escola, i.regiao)
 
 
@@ -320,7 +320,7 @@ def applicant_person_merge(spark: SparkSession, data_dir: str, table_dir: str |
 
 
 def _intake(spark: SparkSession, data_dir: str, out_dir: str | None, output: str) -> SignupIntake:
-    run = PlanningRun(spark, data_dir)
+    run = planning_run(spark, data_dir)
     target = out_dir or scratch_folder(spark, "signup-stream")
     intake = SignupIntake(spark, target, run.inputs.serie, run.inputs.escola, run.settings, outputs=(output,))
     landing, glob = stream_table(spark, data_dir)
@@ -352,5 +352,5 @@ def continuation_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected continuing students per school and grade, learned from this year's stay-on flags."""
     from ..operators.forecast import continuation_forecast as forecast
 
-    i = PlanningRun(spark, data_dir).inputs
+    i = planning_run(spark, data_dir).inputs
     return forecast(i.aluno, i.turma, i.escola)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.ordering import scratch_folder
 from . import results
-from .context import PlanningRun
+from .context import PlanningRun, planning_run
 from .publish import publish
 
 
@@ -20,7 +20,7 @@ def run_and_publish(
     temporary view ``indicadores``.  An infeasible run writes nothing.
     Returns the one-row plan summary.
     """
-    run = run or PlanningRun(spark, data_dir)
+    run = run or planning_run(spark, data_dir)
     plan = run.plan
     if plan.status != "infeasible":
         target = out_dir or scratch_folder(spark, "plan-results")

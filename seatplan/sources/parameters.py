@@ -7,6 +7,7 @@ guessed setting would publish a plan nobody asked for.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -90,6 +91,23 @@ class RunSettings:
 
 
 def read_settings(parametro: DataFrame) -> RunSettings:
-    """Validate the parameter table and bring its single row to the driver."""
-    row = load_parameters(parametro).first()
-    return RunSettings(**{k: int(row[k]) for k in SETTING_KEYS})
+    """Read and validate the settings with the same rules as :func:`load_parameters`.
+
+    The parameter table is a fixed list of settings, so its rows are brought
+    to the driver in one small job and checked there.
+    """
+    found: dict[str, list[str]] = {}
+    for row in parametro.where(F.col("chave").isin(*SETTING_KEYS)).select("chave", "valor").collect():
+        found.setdefault(row["chave"], []).append(row["valor"])
+    values = {}
+    for key in SETTING_KEYS:
+        given = found.get(key, [])
+        if not given:
+            raise ValueError(f"setting {key} is missing")
+        if len(given) > 1:
+            raise ValueError(f"setting {key} is given more than once")
+        text = re.sub(r"^\s+|\s+$", "", given[0] or "")
+        if not re.fullmatch(r"[+-]?[0-9]+", text) or not -(2**63) <= int(text) < 2**63:
+            raise ValueError(f"setting {key} is not an integer")
+        values[key] = int(text)
+    return RunSettings(**values)
