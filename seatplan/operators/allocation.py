@@ -46,11 +46,10 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from decimal import Decimal
-from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -254,8 +253,11 @@ def _price_pass(model: AllocationModel, prices: list[float]) -> list[dict]:
     return result
 
 
-def _slack_choices(model: AllocationModel, price: float = 0.0) -> DataFrame:
-    """Per cell the applicants admitted and classes opened when each chunk decides at ``price``."""
+def choices_at_price(model: AllocationModel, price: float = 0.0) -> DataFrame:
+    """Per cell the applicants admitted, classes opened, cost and exact value when each chunk decides at ``price``.
+
+    At price 0 this is the best plan of every cell when the budget does not bind.
+    """
     cs, ct, penalty = model.settings.custo_aluno, model.settings.class_cost, model.class_penalty
 
     def run(batches):
@@ -372,10 +374,6 @@ def _search_prices(model: AllocationModel, budget: int, passes: int = 4, grid: i
     return {"bound": best_bound, "feasible": best_feasible, "evaluated": evaluated}
 
 
-def _choices_at(model: AllocationModel, price: float) -> DataFrame:
-    return _slack_choices(model, price)
-
-
 def _numbered_chunks(model: AllocationModel) -> DataFrame:
     numbered = number_within(
         model.chunks,
@@ -520,7 +518,7 @@ def solve(model: AllocationModel, budget: int, mode: str = "exact") -> Allocatio
     """Best plan within ``budget``; ``mode`` is ``exact`` or ``bounded``."""
     if not model.structurally_feasible or model.mandatory_cost > budget:
         return _infeasible(model, budget)
-    slack = _slack_choices(model, 0.0)
+    slack = choices_at_price(model, 0.0)
     slack = keep(slack)
     t = _totals(slack)
     if t["cost"] <= budget:
@@ -538,7 +536,7 @@ def solve(model: AllocationModel, budget: int, mode: str = "exact") -> Allocatio
             )
             choices = _cell_totals(model, empty)
         else:
-            choices = _choices_at(model, lower_price)
+            choices = choices_at_price(model, lower_price)
         result = _finish(model, budget, choices, "bounded", bound["bound"] / model.scale)
         if result.total_cost is not None and result.total_cost > budget:
             raise AssertionError("price plan exceeds the budget")
@@ -590,20 +588,3 @@ def _exact_gain(model: AllocationModel, chosen: DataFrame) -> DataFrame:
         .agg(F.sum(F.col("av").cast(DEC)).alias("gain"))
     )
     return chosen.join(gain, CELL, "left")
-
-
-def budgets_solver(model: AllocationModel):
-    """Reuse one model for several budgets (what-if sweeps)."""
-
-    def run(budget: int, mode: str = "exact") -> Allocation:
-        return solve(model, budget, mode)
-
-    return run
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
-def ensure_session(df: DataFrame) -> SparkSession:
-    return df.sparkSession

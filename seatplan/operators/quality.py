@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import cpf_digits, next_grade_applicant, next_grade_enrolled, with_signup_time
 from ..sources.parameters import RunSettings
-from .ordering import keep
 from .rosters import active_grades, lowest_id_per_person
 
 
@@ -255,30 +254,25 @@ def applicant_overlap(enrolled: DataFrame, applicants: DataFrame) -> DataFrame:
     return e.join(a, "cpf", "inner")
 
 
-def late_forms(formulario: DataFrame, threshold_seconds: int = 30 * 86400) -> DataFrame:
+def late_forms(formulario: DataFrame, threshold_seconds: int = 30 * 86400, bucket_ids: int = 4096) -> DataFrame:
     """Forms signed up well before forms with smaller ids (typed in late).
 
-    ``prior`` = latest sign-up time among forms with a smaller id, computed
-    with a range-partitioned sort by id: a running maximum inside each
-    partition plus the maxima of the partitions before it (a table with one
-    row per partition), so no task holds all forms.
+    ``prior`` = latest sign-up time among forms with a smaller id.  Forms are
+    cut into blocks of ``bucket_ids`` consecutive ids (form ids are unique,
+    so a block never holds more forms than that): a running maximum inside
+    each block, plus the maximum of all earlier blocks from a table with one
+    row per block.
     """
     forms = with_signup_time(distinct_forms(formulario.select("id", "data_inscricao")), out="t").select(
-        "id", "t"
+        "id", "t", F.floor(F.col("id") / F.lit(bucket_ids)).alias("_block")
     ).where(F.col("t").isNotNull())
-    n = int(forms.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = keep(
-        forms.repartitionByRange(n, "id").sortWithinPartitions("id").withColumn("_p", F.spark_partition_id())
-    )
-    before = Window.partitionBy("_p").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local", F.max("t").over(before))
-    tops = ranged.groupBy("_p").agg(F.max("t").alias("_top"))
-    earlier = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
-    # one row per partition: bounded by the partition count
-    carried = tops.select("_p", F.max("_top").over(earlier).alias("_carry"))
-    prior = local.join(F.broadcast(carried), "_p", "left").withColumn(
-        "prior", F.greatest(F.col("_local"), F.col("_carry"))
-    )
+    before = Window.partitionBy("_block").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    local = forms.withColumn("_local", F.max("t").over(before))
+    tops = forms.groupBy("_block").agg(F.max("t").alias("_top"))
+    # one row per block of ids
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = tops.select("_block", F.max("_top").over(earlier).alias("_carry"))
+    prior = local.join(carried, "_block", "left").withColumn("prior", F.greatest(F.col("_local"), F.col("_carry")))
     gap = F.expr("timestampdiff(SECOND, t, prior)")
     return prior.where(gap > threshold_seconds).select(
         "id",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import classes
-from ..operators.allocation import Allocation
+from ..operators.allocation import Allocation, choices_at_price
 from ..sources.tables import CONTACT_COLUMNS
 from .context import PlanningRun
 
@@ -74,10 +74,8 @@ def plan_kpis(run: PlanningRun, seats: DataFrame | None = None) -> DataFrame:
 
 def slack_class_opening(run: PlanningRun) -> DataFrame:
     """Best choice per cell when the budget is ignored: applicants admitted, classes opened, value, cost."""
-    from ..operators.allocation import _slack_choices
-
     model = run.model
-    per_cell = _slack_choices(model, 0.0)
+    per_cell = choices_at_price(model, 0.0)
     ok = F.col("k0").isNotNull() & (F.col("k0") <= F.col("candidatas"))
     return per_cell.select(
         *classes.CELL,
