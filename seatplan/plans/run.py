@@ -37,3 +37,25 @@ def run_and_publish(
         )
         kpis.createOrReplaceTempView("indicadores")
     return results.plan_row(run, plan)
+
+
+VIEW_NAMES = ("base_matriculados", "base_formulario", "turmas", "indicadores")
+
+
+def register_views(run: PlanningRun) -> None:
+    """Publish the run's rosters and candidate classes as temporary views for SQL users.
+
+    ``base_matriculados`` (next year's enrolled roster), ``base_formulario``
+    (the applicant roster with weights) and ``turmas`` (candidate classes);
+    for example ``spark.sql("SELECT escola_id, count(*) FROM base_formulario
+    WHERE serie_id = :grade GROUP BY escola_id", args={"grade": 5})``.
+    """
+    run.enrolled.createOrReplaceTempView("base_matriculados")
+    run.applicants.createOrReplaceTempView("base_formulario")
+    run.candidates.createOrReplaceTempView("turmas")
+
+
+def drop_views(spark: SparkSession) -> None:
+    """Remove the views a run registered (rosters, classes and indicators)."""
+    for name in VIEW_NAMES:
+        spark.catalog.dropTempView(name)

@@ -77,3 +77,42 @@ def test_kpis(golden_run):
     assert kpi["custo_total"] == 240
     opened = results.opened_classes(golden_run)
     assert opened.agg(F.sum("qtd_alunos")).first()[0] == 8
+
+
+def test_views_and_parameterized_sql(golden_run):
+    from seatplan.plans.run import drop_views, register_views
+
+    spark = golden_run.spark
+    register_views(golden_run)
+    rows = spark.sql(
+        "SELECT id FROM base_formulario WHERE serie_id = :grade ORDER BY id", args={"grade": 1}
+    ).collect()
+    assert [r["id"] for r in rows] == [1, 3, 4]
+    assert spark.sql("SELECT count(*) AS n FROM turmas").first()["n"] == 4
+    drop_views(spark)
+    assert not spark.catalog.tableExists("base_formulario")
+
+
+def test_publish_only_complete_feasible_runs(spark, tables_writer):
+    import tempfile
+
+    from seatplan.plans.publish import latest_complete_run, read_published
+    from seatplan.plans.run import run_and_publish
+
+    out = tempfile.mkdtemp(prefix="published-")
+    ok_dir = tables_writer(golden(budget=1000))
+    row = run_and_publish(spark, ok_dir, out).first()
+    assert row["status"] == "optimal"
+    first = latest_complete_run(spark, out)
+    assert read_published(spark, out, "sol_turmas").count() == 4
+    assert read_published(spark, out, "indicadores").first()["custo_total"] == 240
+    # an infeasible plan publishes nothing and the earlier results stay current
+    bad_dir = tables_writer(golden(budget=119))
+    row = run_and_publish(spark, bad_dir, out).first()
+    assert row["status"] == "infeasible" and row["objective"] is None
+    assert latest_complete_run(spark, out) == first
+    # a run that stops before its marker is ignored by readers
+    import os
+
+    os.makedirs(os.path.join(out, "runs", "99999999T999999999999-stopped", "sol_alunos"))
+    assert latest_complete_run(spark, out) == first
