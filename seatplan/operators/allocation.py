@@ -461,6 +461,10 @@ def _surviving_options(model: AllocationModel, price: float, slack_allowed: floa
     return inner.unionByName(zero)
 
 
+# Largest (money steps x options) table the exact programme builds in one task.
+MAX_TABLE_STEPS = 20_000_000_000
+
+
 def knapsack_choices(options: dict, budget: int, unit: int) -> tuple[dict, int] | None:
     """Exact multiple-choice knapsack: one option per group, total cost within ``budget``.
 
@@ -473,6 +477,7 @@ def knapsack_choices(options: dict, budget: int, unit: int) -> tuple[dict, int]
     groups = list(options)
     unit = max(unit, 1)
     base_cost = sum(min(o[0] for o in options[g]) for g in groups)
+    total_options = sum(len(options[g]) for g in groups)
     base_value = 0
     if base_cost > budget:
         return None
@@ -485,6 +490,11 @@ def knapsack_choices(options: dict, budget: int, unit: int) -> tuple[dict, int]
         prepared.append([((o[0] - cmin) // unit, o[1] - vmin) for o in options[g]])
     width = int(min(room, sum(max(dc for dc, _ in p) for p in prepared))) + 1
     span = sum(max(dv for _, dv in p) for p in prepared)
+    if width * total_options > MAX_TABLE_STEPS:
+        raise RuntimeError(
+            f"the exact budget programme needs {width} x {total_options} steps for {len(groups)} undecided cells; "
+            "use mode='bounded', which reports a plan with a proven gap to the optimum"
+        )
     if span >= 2**61:
         raise OverflowError("value range of the remaining cells exceeds 64-bit integers")
     neg = np.iinfo(np.int64).min // 2
