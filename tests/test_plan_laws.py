@@ -90,7 +90,8 @@ def test_replans(spark, data_dir):
     closed = q.closed_intake_plan(spark, data_dir).first()
     assert within["status"] in ("optimal", "infeasible")
     assert closed["status"] in ("optimal", "infeasible")
-    if closed["status"] == "optimal":
-        open_run = planning_run(spark, data_dir)
-        # closing intake only removes candidate classes, so it can never do better
+    open_run = planning_run(spark, data_dir)
+    closed_run = planning_run(spark, data_dir, possibilita_abertura_novas_turmas=0)
+    if closed["status"] == "optimal" and closed_run.max_serie == open_run.max_serie:
+        # with the same grade weights, closing intake only removes candidate classes
         assert closed["objective"] <= open_run.plan.objective + 1e-9
