@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same
 from seatplan.plans.context import PlanningRun
-from seatplan.plans.reference_sql import statements
+from seatplan.plans.sql_statements import statements
 from seatplan.sources.tables import read_table
 from seatplan.streaming.intake import SignupIntake
 from seatplan.streaming.person_table import PersonTable
