@@ -116,3 +116,32 @@ def test_publish_only_complete_feasible_runs(spark, tables_writer):
 
     os.makedirs(os.path.join(out, "runs", "99999999T999999999999-stopped", "sol_alunos"))
     assert latest_complete_run(spark, out) == first
+
+
+@pytest.mark.parametrize("empty", ["formulario_inscricao", "aluno"])
+def test_empty_roster(spark, tables_writer, empty):
+    tables = golden(budget=1000)
+    tables[empty] = []
+    run = PlanningRun(spark, tables_writer(tables))
+    plan = run.plan
+    assert plan.status == "optimal"
+    kpi = results.plan_kpis(run).first()
+    if empty == "aluno":
+        assert kpi["qtd_alunos_matriculados"] == 0
+        assert results.placed_enrolled(run).count() == 0
+    else:
+        assert kpi["qtd_alunos_formulario"] == 0
+        assert results.admitted_applicants(run).count() == 0
+        assert kpi["qtd_alunos_matriculados"] == 4
+    assert kpi["custo_total"] == plan.total_cost
+
+
+def test_oversized_block_is_infeasible_with_cause(spark, tables_writer):
+    from seatplan.plans import reports
+
+    run = PlanningRun(spark, tables_writer(golden(budget=1000, seats=1)))
+    assert run.plan.status == "infeasible"
+    assert run.seats().count() == 0
+    causes = {(r["causa"], r["valor"], r["limite"]) for r in reports.feasibility_report(run).collect()}
+    assert ("bloco_grande", 2, 1) in causes
+    assert any(c[0] == "custo_minimo" and c[1] is None for c in causes)
