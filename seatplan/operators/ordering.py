@@ -88,6 +88,7 @@ def number_within(
     out_col: str,
     sum_cols: dict[str, Column] | None = None,
     num_partitions: int | None = None,
+    pinned: list[DataFrame] | None = None,
 ) -> DataFrame:
     """Add ``out_col`` = 1-based position of each row within ``group_cols`` in ``order_cols`` order.
 
@@ -96,6 +97,10 @@ def number_within(
     running (inclusive) sum of that column in the same order.  Equivalent to
     ``row_number()`` / ``sum() ... rowsBetween(unboundedPreceding, currentRow)``
     over ``Window.partitionBy(group_cols).orderBy(order_cols)``.
+
+    The sorted rows are persisted; when ``pinned`` is given the persisted
+    frame is appended to it, so a long-running caller (a stream) can
+    ``unpersist`` it once the result is written.
     """
     sum_cols = sum_cols or {}
     groups = list(group_cols)
@@ -110,11 +115,13 @@ def number_within(
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())
     )
-    pinned = keep(ranged)
+    sorted_rows = keep(ranged)
+    if pinned is not None:
+        pinned.append(sorted_rows)
 
     piece_aggs = [F.count(F.lit(1)).alias("_cnt"), F.min(_MID).alias("_first")]
     piece_aggs += [F.sum(f"_v_{name}").alias(f"_tot_{name}") for name in sum_cols]
-    pieces = pinned.groupBy(_PID, *groups).agg(*piece_aggs)
+    pieces = sorted_rows.groupBy(_PID, *groups).agg(*piece_aggs)
     spec = Window.partitionBy(*groups) if groups else Window
     before = spec.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = pieces.select(
@@ -125,7 +132,7 @@ def number_within(
         *[F.coalesce(F.sum(f"_tot_{name}").over(before), F.lit(0)).alias(f"_off_{name}") for name in sum_cols],
     )
 
-    local = pinned
+    local = sorted_rows
     if sum_cols:
         running = Window.partitionBy(_PID, *groups).orderBy(_MID).rowsBetween(Window.unboundedPreceding, 0)
         for name in sum_cols:

@@ -14,7 +14,9 @@ def priority_order() -> list:
     return [F.coalesce(F.col("rank_inscricao"), F.lit(0)).desc(), F.col("id").asc()]
 
 
-def rank_waitlist(applicants: DataFrame, weights: DataFrame | None = None) -> DataFrame:
+def rank_waitlist(
+    applicants: DataFrame, weights: DataFrame | None = None, pinned: list[DataFrame] | None = None
+) -> DataFrame:
     """Applicants with a school, numbered ``posicao`` 1.. within their cell, with ``ganho``.
 
     ``ganho = peso_inscricao * peso_serie``; NULL when the grade has no
@@ -22,7 +24,7 @@ def rank_waitlist(applicants: DataFrame, weights: DataFrame | None = None) -> Da
     the forms is split over many tasks).
     """
     with_school = applicants.where(F.col("escola_id").isNotNull())
-    numbered = number_within(with_school, CELL, priority_order(), "posicao")
+    numbered = number_within(with_school, CELL, priority_order(), "posicao", pinned=pinned)
     if weights is None:
         return numbered
     # ``weights`` has one row per grade (a fixed, small list).

@@ -103,10 +103,13 @@ class SignupIntake:
             self.tables["demand"].write(demand, batch_id)
         if "waitlist" in self.outputs:
             total = roster_base.count()
-            ranked = waitlist.rank_waitlist(rosters.add_signup_priority(roster_base, total))
+            pinned: list[DataFrame] = []
+            ranked = waitlist.rank_waitlist(rosters.add_signup_priority(roster_base, total), pinned=pinned)
             self.tables["waitlist"].write(
                 ranked.select("escola_id", "serie_id", "id", "peso_inscricao", "posicao"), batch_id
             )
+            for frame in pinned:
+                frame.unpersist()
         if "daily" in self.outputs:
             self._daily(forms, batch_id)
 
