@@ -351,7 +351,9 @@ def _search_prices(model: AllocationModel, budget: int, passes: int = 4, grid: i
     cs = model.settings.custo_aluno
     c0, v0 = model.mandatory_cost, model.mandatory_value
     top = model.chunks.agg(F.max(F.element_at("gains", 1)).alias("g")).first()["g"] or 0
-    high = (float(top) / cs if cs > 0 else 1.0) * 1.000001 + 1.0
+    ct, m = model.settings.class_cost, model.settings.qtd_max_alunos
+    # above this price no applicant seat and no class is worth its money
+    high = max(float(top) / cs if cs > 0 else 0.0, float(top) * m / ct if ct > 0 else 0.0) * 1.000001 + 1.0
     low = 0.0
     evaluated: list[dict] = []
     for _ in range(passes):
