@@ -73,7 +73,12 @@ def cell_room_plan(demand: DataFrame, turma: DataFrame, settings: RunSettings) -
 
 
 def candidate_classes(
-    room_plan: DataFrame, escola: DataFrame, serie: DataFrame, regiao: DataFrame, settings: RunSettings
+    room_plan: DataFrame,
+    escola: DataFrame,
+    serie: DataFrame,
+    regiao: DataFrame,
+    settings: RunSettings,
+    pinned: list[DataFrame] | None = None,
 ) -> DataFrame:
     """One row per candidate room with a name, the per-class constants and ids 1..n."""
     rooms = room_plan.select(*CELL, "turma_atual", F.explode(F.sequence(F.lit(1).cast("bigint"), "salas")).alias("sala"))
@@ -82,6 +87,7 @@ def candidate_classes(
         [],
         [F.col("escola_id").asc(), F.col("serie_id").asc(), F.col("turma_atual").asc_nulls_first(), F.col("sala").asc()],
         "turma_id",
+        pinned=pinned,
     )
     grade = F.broadcast(serie.select("serie_id", F.col("nome").alias("serie_nome")))
     region = F.broadcast(regiao.select("regiao_id", F.col("nome").alias("regiao_nome")))

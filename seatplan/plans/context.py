@@ -1,9 +1,11 @@
 """A planning run: the shared intermediate tables of one set of inputs and settings.
 
-Each property is built once and persisted (see
-:func:`seatplan.operators.ordering.keep`), because most tables feed several
-later steps.  The allocation's chunk table, which the price search reads many
-times, is checkpointed, which also cuts the lineage of everything before it.
+Each property is built once and checkpointed to the session's checkpoint
+folder (see :func:`seatplan.operators.ordering.materialize`), because most
+tables feed several later steps; the checkpoint also cuts the lineage, so a
+lost executor recomputes one step, not the whole run.  The sorted rows that
+skew-safe numbering persists are tracked so that :meth:`PlanningRun.release`
+can give their memory back.
 """
 
 from __future__ import annotations
@@ -24,9 +26,16 @@ class PlanningRun:
 
     def __init__(self, spark: SparkSession, data_dir: str | None = None, inputs: Inputs | None = None, **overrides: int):
         self.spark = spark
+        self._kept: list[DataFrame] = []
         self.inputs = inputs if inputs is not None else read_inputs(spark, data_dir)
         self.settings: RunSettings = read_settings(self.inputs.parametro).with_overrides(**overrides)
 
+    def release(self) -> None:
+        """Unpersist the frames this run persisted (checkpointed tables stay readable)."""
+        for df in self._kept:
+            df.unpersist()
+        self._kept.clear()
+
     # -- rosters ---------------------------------------------------------
     @cached_property
     def enrolled(self) -> DataFrame:
@@ -60,7 +69,9 @@ class PlanningRun:
     @cached_property
     def candidates(self) -> DataFrame:
         i = self.inputs
-        return materialize(classes.candidate_classes(self.room_plan, i.escola, i.serie, i.regiao, self.settings))
+        return materialize(
+            classes.candidate_classes(self.room_plan, i.escola, i.serie, i.regiao, self.settings, pinned=self._kept)
+        )
 
     @cached_property
     def cell_classes(self) -> DataFrame:
@@ -91,7 +102,7 @@ class PlanningRun:
     # -- waiting list and allocation ------------------------------------------
     @cached_property
     def ranked(self) -> DataFrame:
-        return materialize(waitlist.rank_waitlist(self.applicants, self.weights))
+        return materialize(waitlist.rank_waitlist(self.applicants, self.weights, pinned=self._kept))
 
     @cached_property
     def model(self) -> allocation.AllocationModel:
@@ -152,6 +163,7 @@ def input_fingerprint(spark: SparkSession, data_dir: str) -> tuple:
 
 
 _RUNS: dict = {}
+_MAX_RUNS = 4
 
 
 def planning_run(spark: SparkSession, data_dir: str, **overrides: int) -> PlanningRun:
@@ -161,7 +173,8 @@ def planning_run(spark: SparkSession, data_dir: str, **overrides: int) -> Planni
     rosters, classes and allocation; building them once per session and input
     version avoids recomputing the plan for each report.  The inputs'
     size and modification time are part of the key, so changed inputs give a
-    new run.
+    new run.  The few most recently used runs are kept; older ones unpersist
+    their tables.
     """
     key = (
         spark.sparkContext.applicationId,
@@ -169,8 +182,12 @@ def planning_run(spark: SparkSession, data_dir: str, **overrides: int) -> Planni
         tuple(sorted(overrides.items())),
         input_fingerprint(spark, data_dir),
     )
-    run = _RUNS.get(key)
+    run = _RUNS.pop(key, None)
     if run is None:
         run = PlanningRun(spark, data_dir, **overrides)
-        _RUNS[key] = run
+    _RUNS[key] = run
+    # keep the most recently used runs; older ones give back their memory
+    while len(_RUNS) > _MAX_RUNS:
+        oldest = next(iter(_RUNS))
+        _RUNS.pop(oldest).release()
     return run
