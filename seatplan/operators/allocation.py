@@ -376,12 +376,13 @@ def _search_prices(model: AllocationModel, budget: int, passes: int = 4, grid: i
     return {"bound": best_bound, "feasible": best_feasible, "evaluated": evaluated}
 
 
-def _numbered_chunks(model: AllocationModel) -> DataFrame:
+def _numbered_chunks(model: AllocationModel, pinned: list[DataFrame] | None = None) -> DataFrame:
     numbered = number_within(
         model.chunks,
         CELL,
         [F.col("q").asc()],
         "ordem",
+        pinned=pinned,
         sum_cols={
             "cum_cnt": F.col("cnt"),
             "cum_av": F.col("sum_av"),
@@ -400,7 +401,9 @@ def _numbered_chunks(model: AllocationModel) -> DataFrame:
     )
 
 
-def _surviving_options(model: AllocationModel, price: float, slack_allowed: float) -> DataFrame:
+def _surviving_options(
+    model: AllocationModel, price: float, slack_allowed: float, pinned: list[DataFrame] | None = None
+) -> DataFrame:
     """Options (cell, n) whose loss against the cell's best at ``price`` is within ``slack_allowed``."""
     cs, ct, penalty = model.settings.custo_aluno, model.settings.class_cost, model.class_penalty
     fee = penalty + price * ct
@@ -418,7 +421,7 @@ def _surviving_options(model: AllocationModel, price: float, slack_allowed: floa
         .groupBy(*CELL)
         .agg(F.sum("contrib").alias("best"))
     )
-    chunks = _numbered_chunks(model).join(best, CELL, "inner").join(
+    chunks = _numbered_chunks(model, pinned).join(best, CELL, "inner").join(
         model.cells.select(*CELL, "E", "k0", "mand_value"), CELL, "inner"
     )
 
@@ -558,7 +561,9 @@ def solve(model: AllocationModel, budget: int, mode: str = "exact") -> Allocatio
 
     # exact: reduce the options, then solve the remaining core exactly
     allowed = (bound["bound"] - lower_value) * (1 + 1e-9) + 1e-6 * model.scale + 1.0
-    options = keep(_surviving_options(model, bound["price"], allowed))
+    pinned: list[DataFrame] = []
+    options = keep(_surviving_options(model, bound["price"], allowed, pinned))
+    pinned.append(options)
     per_cell = options.groupBy(*CELL).agg(F.count(F.lit(1)).alias("choices"))
     fixed = options.join(per_cell.where(F.col("choices") == 1), CELL, "left_semi")
     core = options.join(per_cell.where(F.col("choices") > 1), CELL, "left_semi")
@@ -586,6 +591,8 @@ def solve(model: AllocationModel, budget: int, mode: str = "exact") -> Allocatio
     exact_gain = _exact_gain(model, chosen)
     choices = _cell_totals(model, exact_gain)
     result = _finish(model, budget, choices, "optimal", bound["bound"] / model.scale)
+    for frame in pinned:
+        frame.unpersist()
     if result.total_cost > budget:
         raise AssertionError("exact plan exceeds the budget")
     return result
