@@ -578,6 +578,8 @@ def solve(model: AllocationModel, budget: int, mode: str = "exact") -> Allocatio
     if groups:
         solved = knapsack_choices(groups, budget - fixed_cost, unit)
         if solved is None:
+            for frame in pinned:
+                frame.unpersist()
             return _infeasible(model, budget)
         picked, _ = solved
         spark = model.cells.sparkSession
