@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatplan.llm import chunk_codec, decontamination, jaccard_join, line_dedup, secret_scan, sketches, token_counts, toxicity
+from seatplan.llm import chunk_codec, decontamination, jaccard_join, line_dedup, page_text, secret_scan, sketches, token_counts, toxicity
 
 VOCABULARY = "byte_bpe_50k.json"
 #: Longest text, in tokens, that a training window takes.
@@ -114,3 +114,10 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         sha(items).alias("items_sha256"),
         (F.size("hits") > 0).alias("contaminated"),
     )
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = table(spark, data_dir, "pages")
+    found = page_text.extract(pages.select("page_id", "url", "html"), page_text.fit(pages))
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))
