@@ -20,8 +20,8 @@ numbers with a range-partitioned sort instead:
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -185,13 +185,5 @@ def dense_rank_desc(
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A new folder under the checkpoint folder for tables a job writes for itself."""
-    root = ensure_checkpoint_dir(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    if "://" in root:
-        import uuid
-
-        return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(root, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
+    """Path of a new folder, under the checkpoint folder, for tables a job writes for itself.  Spark creates it on the first write."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
