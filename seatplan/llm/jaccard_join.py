@@ -10,7 +10,9 @@ link their sets, and nothing needs checking.
 
 *Large sets.*  Each shingle has an inverted list of the sets that hold it.  Two
 similar sets must meet in the lists of their rarest shingles, a fifth of each
-set and one more, so only those lists are built.  Sets that meet are compared.
+set and one more, so only those lists are built.  With a twentieth more, they
+must meet in about as many lists; sets that share fewer lists with anyone are
+done.  The others are compared where they meet.
 
 *The boundary* is the size at which listing subsets starts to cost more than
 scanning lists; see :func:`boundary`.
@@ -55,6 +57,11 @@ def overlap(s: int, t: int) -> int:
     return -(-4 * (s + t) // 9)
 
 
+def spare(s: int) -> int:
+    """Lists that a set enters beyond those in which it must meet any similar set once."""
+    return s // 20
+
+
 def partners(s: int) -> range:
     """Sizes that a set similar to one of size s can have."""
     return range(-(-4 * s // 5), 5 * s // 4 + 1)
@@ -145,7 +152,7 @@ def _postings(texts: DataFrame, common: np.ndarray, small: int) -> DataFrame:
                         place = np.where(ranked[order[at]] == s, order[at] + 1, 0)
                     else:
                         place = np.zeros(n, np.int64)
-                    chosen = np.argsort(place, kind="stable")[: n - overlap(n, partners(n)[0]) + 1]
+                    chosen = np.argsort(place, kind="stable")[: n - overlap(n, partners(n)[0]) + 1 + spare(n)]
                     keys.append(s[chosen].view(np.int64))
                     kinds.append((place[chosen] > 0).astype(np.int8))
                     names.append(np.full(len(chosen), name))
@@ -255,6 +262,10 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     met = materialize(_shared_lists(postings).join(classes, ["set", "size"]).select("key", "kind", "node", "size"))
     links = materialize(_subset_links(met.where(F.col("kind") >= SAME)))
     lists = met.where(F.col("kind") < SAME).select("key", "node", "size")
+    # similar sets share one list and the spare ones of the smaller set, which has at least 4/5 of this one's size
+    least = 1 + F.floor(F.ceil(F.col("size") * 4 / 5) / 20)
+    enough = lists.groupBy("node", "size").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
+    lists = materialize(lists.join(enough.select("node"), "node", "left_semi"))
 
     ids = lists.select(F.col("node").alias("_id")).distinct()
     sets = materialize(_sets(source.join(ids, "_id", "left_semi")))
