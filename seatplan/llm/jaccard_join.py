@@ -12,7 +12,7 @@ link their sets, and nothing needs checking.
 similar sets must meet in the lists of their rarest shingles, a fifth of each
 set and one more, so only those lists are built.  With a twentieth more, they
 must meet in about as many lists; sets that share fewer lists with anyone are
-done.  The others are compared where they meet.
+done.  The others are compared if they meet in enough lists.
 
 *The boundary* is the size at which listing subsets starts to cost more than
 scanning lists; see :func:`boundary`.
@@ -208,20 +208,38 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * both >= 80 * (F.size("_a") + F.size("_b") - both)).select("a", "b")
 
 
-def _may(s: str, t: str) -> F.Column:
-    """Whether sets of these sizes can be similar."""
-    return 5 * F.least(s, t) >= 4 * F.greatest(s, t)
+def _promising(meetings: DataFrame) -> DataFrame:
+    """Pairs (a, b) that meet in as many lists as similar sets of their sizes must; one row of ``meetings`` per list.
+
+    Of sets with o elements in common, the p and q first elements of each have
+    at least o - max(s - p, t - q) in common.
+    """
+    needed = F.ceil((F.col("s") + F.col("t")) * 4 / 9)
+    # elements of a set of this size that enter no list
+    unlisted = lambda n: F.ceil((n + F.ceil(n * 4 / 5)) * 4 / 9) - 1 - F.floor(n / 20)
+    least = F.greatest(F.lit(1), needed - F.greatest(unlisted(F.col("s")), unlisted(F.col("t"))))
+    counted = meetings.where(5 * F.least("s", "t") >= 4 * F.greatest("s", "t")).groupBy("a", "b", "s", "t").agg(F.count(F.lit(1)).alias("n"))
+    return counted.where(F.col("n") >= least).select("a", "b")
+
+
+def _meeting(one: tuple[str, str], other: tuple[str, str]) -> list[F.Column]:
+    """Columns a, b with the smaller node first, and s, t with their sizes."""
+    ends = [F.struct(F.col(node).alias("n"), F.col(size).alias("s")) for node, size in (one, other)]
+    low, high = F.least(*ends), F.greatest(*ends)
+    return [low["n"].alias("a"), high["n"].alias("b"), low["s"].alias("s"), high["s"].alias("t")]
 
 
 def _few_pairs(members: DataFrame, round_: int) -> DataFrame:
-    """Each member of a list with two of the list's centres, unless they are known to be connected."""
+    """Each member of a list meets two of the list's centres, unless they are known to be connected.
+
+    A node that is a centre of one list tends to be one of others, so near
+    copies meet it often.
+    """
     centres = members.groupBy("key").agg(
         *[F.min(F.struct(F.xxhash64(F.lit(2 * round_ + k), F.col("node")), "node", "size", "top")).alias(f"_c{k}") for k in (0, 1)]
     )
     pairs = members.join(centres, "key").select("node", "size", "top", F.explode(F.array("_c0", "_c1")).alias("_c"))
-    return pairs.where((F.col("top") != F.col("_c.top")) & _may("size", "_c.size")).select(
-        F.least("node", "_c.node").alias("a"), F.greatest("node", "_c.node").alias("b")
-    )
+    return pairs.where(F.col("top") != F.col("_c.top")).select(*_meeting(("node", "size"), ("_c.node", "_c.size")))
 
 
 def _all_pairs_left(members: DataFrame) -> DataFrame:
@@ -231,8 +249,9 @@ def _all_pairs_left(members: DataFrame) -> DataFrame:
     mixed = largest.where(F.col("_parts") > 1).select("key", F.col("_m.top").alias("_main"))
     here = members.join(mixed, "key")
     outside = here.where(F.col("top") != F.col("_main")).select("key", F.col("node").alias("_n"), F.col("size").alias("_s"), F.col("top").alias("_t"))
-    pairs = outside.join(here, "key").where((F.col("top") != F.col("_t")) & _may("size", "_s"))
-    return pairs.select(F.least("node", "_n").alias("a"), F.greatest("node", "_n").alias("b"))
+    # two members outside the largest part meet once
+    once = (F.col("top") == F.col("_main")) | (F.col("_n") < F.col("node"))
+    return outside.join(here, "key").where((F.col("top") != F.col("_t")) & once).select(*_meeting(("_n", "_s"), ("node", "size")))
 
 
 def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -273,7 +292,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     for round_ in range(ROUNDS + 1):
         members = lists.join(tops, "node", "left").select("key", "node", "size", F.coalesce("top", "node").alias("top"))
         pairs = _few_pairs(members, round_) if round_ < ROUNDS else _all_pairs_left(members)
-        links = materialize(links.union(_similar(pairs.distinct(), sets)))
+        links = materialize(links.union(_similar(_promising(pairs), sets)))
         tops = connected(links)
     groups = classes.join(tops, "node", "left").select("set", "size", F.coalesce("top", "node").alias("_top"))
     found = each.join(groups, ["set", "size"], "left")
