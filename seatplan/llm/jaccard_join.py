@@ -42,10 +42,10 @@ from seatplan.operators.ordering import materialize
 
 #: Documents that a task works on at a time.
 ROWS = 500
-#: A shingle found this often in one batch of a task is reported as possibly common.
-OFTEN = 8
-#: Common shingles that are put last in the order, at most; the list goes to every task.
-MAX_COMMON = 100_000
+#: A shingle that so many different sets of one batch hold is reported as possibly common.
+OFTEN = 2
+#: Common shingles that are put last in the order, at most; the list (8 bytes each) goes to every task.
+MAX_COMMON = 1_000_000
 #: Rounds with a few pairs per member before the full one.
 ROUNDS = 2
 #: Largest set for which subsets may be listed.
@@ -107,22 +107,21 @@ def _in_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _profiles(texts: DataFrame) -> DataFrame:
     """A row per document with the hash and size of its set; rows of size -1 have shingles that many documents share."""
-    names = ["id", "set", "size", "n"]
-
     def rows(ids: pa.Array, values: np.ndarray, sizes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         columns = [ids, pa.array(values, pa.int64()), pa.array(sizes, pa.int32()), pa.array(counts, pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, names)
+        return pa.RecordBatch.from_arrays(columns, ["id", "set", "size", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            seen = [np.empty(0, np.uint64)]
+            seen = {0: np.empty(0, np.uint64)}
             for at in range(0, b.num_rows, ROWS):
                 part = b.slice(at, ROWS)
                 sets = shingle_sets(part.column(1).to_pylist())
                 sizes = np.array([len(s) for s in sets])
-                yield rows(part.column(0), np.array([set_hash(s) for s in sets], np.int64), sizes, np.zeros(len(sets)))
-                seen += sets
-            values, counts = np.unique(np.concatenate(seen), return_counts=True)
+                names = [set_hash(s) for s in sets]
+                yield rows(part.column(0), np.array(names, np.int64), sizes, np.zeros(len(sets)))
+                seen.update(zip(names, sets))
+            values, counts = np.unique(np.concatenate(list(seen.values())), return_counts=True)
             often = counts >= OFTEN
             n = int(often.sum())
             yield rows(pa.nulls(n, pa.int64()), values[often].view(np.int64), np.full(n, -1), counts[often])
@@ -208,38 +207,45 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * both >= 80 * (F.size("_a") + F.size("_b") - both)).select("a", "b")
 
 
-def _promising(meetings: DataFrame) -> DataFrame:
-    """Pairs (a, b) that meet in as many lists as similar sets of their sizes must; one row of ``meetings`` per list.
+def _rarest_lists(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lists in which each node must meet every similar one, and all lists of each node as an array.
 
-    Of sets with o elements in common, the p and q first elements of each have
-    at least o - max(s - p, t - q) in common.
+    Similar sets share at least one list and the spare ones of the smaller
+    set, which has at least 4/5 of the other's size.  Nodes with fewer lists
+    are done.  Of the others' lists, those needed to reach that number can be
+    left out of the search; the longest are.
     """
-    needed = F.ceil((F.col("s") + F.col("t")) * 4 / 9)
-    # elements of a set of this size that enter no list
-    unlisted = lambda n: F.ceil((n + F.ceil(n * 4 / 5)) * 4 / 9) - 1 - F.floor(n / 20)
-    least = F.greatest(F.lit(1), needed - F.greatest(unlisted(F.col("s")), unlisted(F.col("t"))))
-    counted = meetings.where(5 * F.least("s", "t") >= 4 * F.greatest("s", "t")).groupBy("a", "b", "s", "t").agg(F.count(F.lit(1)).alias("n"))
-    return counted.where(F.col("n") >= least).select("a", "b")
+    least = (1 + F.floor(F.ceil(F.col("size") * 4 / 5) / 20)).cast("int")
+    lengths = lists.groupBy("key").agg(F.count(F.lit(1)).alias("length"))
+    own = lists.join(lengths, "key").groupBy("node", "size").agg(F.sort_array(F.collect_list(F.struct("length", "key"))).alias("keys"))
+    own = materialize(own.where(F.size("keys") >= least).select("node", "size", F.col("keys.key").alias("keys"), least.alias("least")))
+    return own.select(F.explode(F.slice("keys", F.lit(1), F.size("keys") - F.col("least") + 1)).alias("key"), "node", "size"), own
 
 
-def _meeting(one: tuple[str, str], other: tuple[str, str]) -> list[F.Column]:
-    """Columns a, b with the smaller node first, and s, t with their sizes."""
-    ends = [F.struct(F.col(node).alias("n"), F.col(size).alias("s")) for node, size in (one, other)]
-    low, high = F.least(*ends), F.greatest(*ends)
-    return [low["n"].alias("a"), high["n"].alias("b"), low["s"].alias("s"), high["s"].alias("t")]
+def _promising(pairs: DataFrame, own: DataFrame) -> DataFrame:
+    """Pairs (a, b) that share as many lists as similar sets of their sizes must.
+
+    If two sets of s and t elements have o in common, their first p and q
+    elements have at least o - max(s - p, t - q) in common.
+    """
+    s, t = F.col("_s"), F.col("_t")
+    # elements of a set of this size that enter no list
+    unlisted = lambda n: F.ceil((n + F.ceil(n * 4 / 5)) * 4 / 9) - 1 - F.floor(n / 20)
+    least = F.greatest(F.lit(1), F.ceil((s + t) * 4 / 9) - F.greatest(unlisted(s), unlisted(t)))
+    side = lambda node, size, keys: own.select(F.col("node").alias(node), F.col("size").alias(size), F.col("keys").alias(keys))
+    both = pairs.distinct().join(side("a", "_s", "_k"), "a").join(side("b", "_t", "_l"), "b")
+    return both.where((5 * F.least(s, t) >= 4 * F.greatest(s, t)) & (F.size(F.array_intersect("_k", "_l")) >= least)).select("a", "b")
 
 
 def _few_pairs(members: DataFrame, round_: int) -> DataFrame:
-    """Each member of a list meets two of the list's centres, unless they are known to be connected.
-
-    A node that is a centre of one list tends to be one of others, so near
-    copies meet it often.
-    """
+    """Each member of a list with two of the list's centres, unless they are known to be connected."""
     centres = members.groupBy("key").agg(
-        *[F.min(F.struct(F.xxhash64(F.lit(2 * round_ + k), F.col("node")), "node", "size", "top")).alias(f"_c{k}") for k in (0, 1)]
+        *[F.min(F.struct(F.xxhash64(F.lit(2 * round_ + k), F.col("node")), "node", "top")).alias(f"_c{k}") for k in (0, 1)]
+    )
+    pairs = members.join(centres, "key").select("node", "top", F.explode(F.array("_c0", "_c1")).alias("_c"))
+    return pairs.where(F.col("top") != F.col("_c.top")).select(
+        F.least("node", "_c.node").alias("a"), F.greatest("node", "_c.node").alias("b")
     )
-    pairs = members.join(centres, "key").select("node", "size", "top", F.explode(F.array("_c0", "_c1")).alias("_c"))
-    return pairs.where(F.col("top") != F.col("_c.top")).select(*_meeting(("node", "size"), ("_c.node", "_c.size")))
 
 
 def _all_pairs_left(members: DataFrame) -> DataFrame:
@@ -248,10 +254,11 @@ def _all_pairs_left(members: DataFrame) -> DataFrame:
     largest = parts.groupBy("key").agg(F.max(F.struct("count", "top")).alias("_m"), F.count(F.lit(1)).alias("_parts"))
     mixed = largest.where(F.col("_parts") > 1).select("key", F.col("_m.top").alias("_main"))
     here = members.join(mixed, "key")
-    outside = here.where(F.col("top") != F.col("_main")).select("key", F.col("node").alias("_n"), F.col("size").alias("_s"), F.col("top").alias("_t"))
+    outside = here.where(F.col("top") != F.col("_main")).select("key", F.col("node").alias("_n"), F.col("top").alias("_t"))
     # two members outside the largest part meet once
     once = (F.col("top") == F.col("_main")) | (F.col("_n") < F.col("node"))
-    return outside.join(here, "key").where((F.col("top") != F.col("_t")) & once).select(*_meeting(("_n", "_s"), ("node", "size")))
+    pairs = outside.join(here, "key").where((F.col("top") != F.col("_t")) & once)
+    return pairs.select(F.least("node", "_n").alias("a"), F.greatest("node", "_n").alias("b"))
 
 
 def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -281,18 +288,15 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     met = materialize(_shared_lists(postings).join(classes, ["set", "size"]).select("key", "kind", "node", "size"))
     links = materialize(_subset_links(met.where(F.col("kind") >= SAME)))
     lists = met.where(F.col("kind") < SAME).select("key", "node", "size")
-    # similar sets share one list and the spare ones of the smaller set, which has at least 4/5 of this one's size
-    least = 1 + F.floor(F.ceil(F.col("size") * 4 / 5) / 20)
-    enough = lists.groupBy("node", "size").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
-    lists = materialize(lists.join(enough.select("node"), "node", "left_semi"))
+    lists, own = _rarest_lists(lists)
 
-    ids = lists.select(F.col("node").alias("_id")).distinct()
+    ids = own.select(F.col("node").alias("_id"))
     sets = materialize(_sets(source.join(ids, "_id", "left_semi")))
     tops = connected(links)
     for round_ in range(ROUNDS + 1):
-        members = lists.join(tops, "node", "left").select("key", "node", "size", F.coalesce("top", "node").alias("top"))
+        members = lists.join(tops, "node", "left").select("key", "node", F.coalesce("top", "node").alias("top"))
         pairs = _few_pairs(members, round_) if round_ < ROUNDS else _all_pairs_left(members)
-        links = materialize(links.union(_similar(_promising(pairs), sets)))
+        links = materialize(links.union(_similar(_promising(pairs, own), sets)))
         tops = connected(links)
     groups = classes.join(tops, "node", "left").select("set", "size", F.coalesce("top", "node").alias("_top"))
     found = each.join(groups, ["set", "size"], "left")
