@@ -45,7 +45,7 @@ ROWS = 500
 #: A shingle that so many different sets of one batch hold is reported as possibly common.
 OFTEN = 2
 #: Common shingles that are put last in the order, at most; the list (8 bytes each) goes to every task.
-MAX_COMMON = 1_000_000
+MAX_COMMON = 400_000
 #: Rounds with a few pairs per member before the full one.
 ROUNDS = 2
 #: Largest set for which subsets may be listed.
@@ -279,9 +279,9 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     named = each.where((F.col("size") > 0) & F.col("id").isNotNull())
     classes = materialize(named.groupBy("set", "size").agg(F.min("id").alias("node")))
     counts = profiles.where(F.col("size") < 0).groupBy("set").agg(F.sum("n").alias("n"))
-    common = counts.orderBy(F.desc("n"), "set").limit(MAX_COMMON).toPandas()
+    common = counts.orderBy(F.desc("n"), "set").limit(MAX_COMMON).toArrow()
     # most common last
-    common = common["set"].to_numpy(np.int64)[::-1].copy().view(np.uint64)
+    common = common.column("set").to_numpy()[::-1].astype(np.int64).view(np.uint64)
     sizes = {r["size"]: r["count"] for r in classes.where(F.col("size") <= MAX_SMALL).groupBy("size").count().collect()}
 
     postings = _postings(source.where(F.col("_id").isNotNull()), common, boundary(sizes))
