@@ -10,7 +10,7 @@ link their sets, and nothing needs checking.
 
 *Large sets.*  Each shingle has an inverted list of the sets that hold it.  Two
 similar sets must meet in the lists of their rarest shingles, a fifth of each
-set and one more, so only those lists are built.  With a twentieth more, they
+set and one more, so only those lists are built.  With a tenth more, they
 must meet in about as many lists; sets that share fewer lists with anyone are
 done.  The others are compared if they meet in enough lists.
 
@@ -45,7 +45,7 @@ ROWS = 500
 #: A shingle that so many different sets of one batch hold is reported as possibly common.
 OFTEN = 2
 #: Common shingles that are put last in the order, at most; the list (8 bytes each) goes to every task.
-MAX_COMMON = 400_000
+MAX_COMMON = 800_000
 #: Rounds with a few pairs per member before the full one.
 ROUNDS = 2
 #: Largest set for which subsets may be listed.
@@ -57,9 +57,13 @@ def overlap(s: int, t: int) -> int:
     return -(-4 * (s + t) // 9)
 
 
+#: One in so many elements.
+SPARE = 10
+
+
 def spare(s: int) -> int:
     """Lists that a set enters beyond those in which it must meet any similar set once."""
-    return s // 20
+    return s // SPARE
 
 
 def partners(s: int) -> range:
@@ -136,6 +140,8 @@ def _postings(texts: DataFrame, common: np.ndarray, small: int) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ranked = sent.value
         order = np.argsort(ranked)
+        may = np.zeros(1 << 22, bool)  # rules out most shingles before the search
+        may[ranked >> np.uint64(42)] = True
         for part in _in_parts(batches):
             keys, names, sizes, kinds = [], [], [], []
             for s in shingle_sets(part["_text"].tolist()):
@@ -146,11 +152,11 @@ def _postings(texts: DataFrame, common: np.ndarray, small: int) -> DataFrame:
                 found = list(subset_keys(s, small)) if n <= small else []
                 # sets that can only be similar to small ones need no list
                 if partners(n)[-1] > small:
-                    if len(ranked):
-                        at = np.minimum(np.searchsorted(ranked, s, sorter=order), len(ranked) - 1)
-                        place = np.where(ranked[order[at]] == s, order[at] + 1, 0)
-                    else:
-                        place = np.zeros(n, np.int64)
+                    place = np.zeros(n, np.int64)
+                    asked = np.flatnonzero(may[s >> np.uint64(42)])
+                    if len(asked):
+                        at = order[np.minimum(np.searchsorted(ranked, s[asked], sorter=order), len(ranked) - 1)]
+                        place[asked] = np.where(ranked[at] == s[asked], at + 1, 0)
                     chosen = np.argsort(place, kind="stable")[: n - overlap(n, partners(n)[0]) + 1 + spare(n)]
                     keys.append(s[chosen].view(np.int64))
                     kinds.append((place[chosen] > 0).astype(np.int8))
@@ -215,11 +221,12 @@ def _rarest_lists(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
     are done.  Of the others' lists, those needed to reach that number can be
     left out of the search; the longest are.
     """
-    least = (1 + F.floor(F.ceil(F.col("size") * 4 / 5) / 20)).cast("int")
+    least = (1 + F.floor(F.ceil(F.col("size") * 4 / 5) / SPARE)).cast("int")
     lengths = lists.groupBy("key").agg(F.count(F.lit(1)).alias("length"))
     own = lists.join(lengths, "key").groupBy("node", "size").agg(F.sort_array(F.collect_list(F.struct("length", "key"))).alias("keys"))
     own = materialize(own.where(F.size("keys") >= least).select("node", "size", F.col("keys.key").alias("keys"), least.alias("least")))
-    return own.select(F.explode(F.slice("keys", F.lit(1), F.size("keys") - F.col("least") + 1)).alias("key"), "node", "size"), own
+    shared = (F.size("keys") / F.col("size")).alias("shared")
+    return own.select(F.explode(F.slice("keys", F.lit(1), F.size("keys") - F.col("least") + 1)).alias("key"), "node", shared), own
 
 
 def _promising(pairs: DataFrame, own: DataFrame) -> DataFrame:
@@ -230,7 +237,7 @@ def _promising(pairs: DataFrame, own: DataFrame) -> DataFrame:
     """
     s, t = F.col("_s"), F.col("_t")
     # elements of a set of this size that enter no list
-    unlisted = lambda n: F.ceil((n + F.ceil(n * 4 / 5)) * 4 / 9) - 1 - F.floor(n / 20)
+    unlisted = lambda n: F.ceil((n + F.ceil(n * 4 / 5)) * 4 / 9) - 1 - F.floor(n / SPARE)
     least = F.greatest(F.lit(1), F.ceil((s + t) * 4 / 9) - F.greatest(unlisted(s), unlisted(t)))
     side = lambda node, size, keys: own.select(F.col("node").alias(node), F.col("size").alias(size), F.col("keys").alias(keys))
     both = pairs.distinct().join(side("a", "_s", "_k"), "a").join(side("b", "_t", "_l"), "b")
@@ -238,11 +245,18 @@ def _promising(pairs: DataFrame, own: DataFrame) -> DataFrame:
 
 
 def _few_pairs(members: DataFrame, round_: int) -> DataFrame:
-    """Each member of a list with two of the list's centres, unless they are known to be connected."""
+    """Each member of a list with two of the list's centres, unless they are known to be connected.
+
+    One centre is the member with the largest share of elements that others
+    have too, as the original of many edited copies has; one is drawn anew in
+    each round.
+    """
+    drawn = F.xxhash64(F.lit(round_), F.col("node"))
     centres = members.groupBy("key").agg(
-        *[F.min(F.struct(F.xxhash64(F.lit(2 * round_ + k), F.col("node")), "node", "top")).alias(f"_c{k}") for k in (0, 1)]
+        F.max(F.struct("shared", drawn, "node", "top")).alias("_hub"), F.min(F.struct(drawn, "node", "top")).alias("_drawn")
     )
-    pairs = members.join(centres, "key").select("node", "top", F.explode(F.array("_c0", "_c1")).alias("_c"))
+    ends = F.array(*[F.struct(F.col(c)["node"].alias("node"), F.col(c)["top"].alias("top")) for c in ("_hub", "_drawn")])
+    pairs = members.join(centres, "key").select("node", "top", F.explode(ends).alias("_c"))
     return pairs.where(F.col("top") != F.col("_c.top")).select(
         F.least("node", "_c.node").alias("a"), F.greatest("node", "_c.node").alias("b")
     )
@@ -294,7 +308,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     sets = materialize(_sets(source.join(ids, "_id", "left_semi")))
     tops = connected(links)
     for round_ in range(ROUNDS + 1):
-        members = lists.join(tops, "node", "left").select("key", "node", F.coalesce("top", "node").alias("top"))
+        members = lists.join(tops, "node", "left").select("key", "node", "shared", F.coalesce("top", "node").alias("top"))
         pairs = _few_pairs(members, round_) if round_ < ROUNDS else _all_pairs_left(members)
         links = materialize(links.union(_similar(_promising(pairs, own), sets)))
         tops = connected(links)

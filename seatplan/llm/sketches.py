@@ -73,7 +73,7 @@ def compare_with_edit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     quarter is cut off and ``near_next`` is null.  Other columns are left out.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    base = docs.select(F.col(id_col).alias("_id"), text.alias("_text")).withColumn("_print", fingerprint(F.col("_text")))
+    base = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("_id"), text.alias("_text")).withColumn("_print", fingerprint(F.col("_text")))
     ids = (
         docs.where(F.col(id_col).isNotNull())
         .groupBy(F.col(id_col).alias("_for"))
@@ -94,8 +94,12 @@ def compare_with_edit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     edited = F.concat(
         F.left("_text", F.char_length("_text") - quarter), F.left(F.coalesce("_start", F.lit("")), quarter)
     )
+    # both joins read the same shuffle of the texts; rows without an id take no part in it
+    alone = docs.where(F.col(id_col).isNull()).select(F.lit(None).cast(base.schema["_id"].dataType).alias("_id"), text.alias("_text"))
+    alone = alone.select("*", fingerprint(F.col("_text")).alias("_print"), *[F.lit(None).cast(t).alias(c) for c, t in following.dtypes])
     return (
-        base.join(following, F.col("_id") == F.col("_for"), "left")
+        base.join(following, F.col("_id") == F.col("_for"))
+        .unionByName(alone)
         .withColumn("edited", edited)
         .withColumn("edited_fingerprint", fingerprint(F.col("edited")))
         .select(
