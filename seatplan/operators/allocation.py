@@ -346,8 +346,12 @@ def _finish(model: AllocationModel, budget: int, choices: DataFrame, status: str
 # --------------------------------------------------------------------------
 
 
-def _search_prices(model: AllocationModel, budget: int, passes: int = 4, grid: int = 32) -> dict:
-    """Bracket the price where spending meets the budget; keep the best bound and feasible plan seen."""
+def _search_prices(model: AllocationModel, budget: int, grid: int = 100) -> dict:
+    """Narrow down the price where spending meets the budget until it is isolated; keep the best bound and plan seen.
+
+    ``ends`` has the last prices whose plans cost too much and little enough:
+    between them only options that tie at the critical price change sides.
+    """
     cs = model.settings.custo_aluno
     c0, v0 = model.mandatory_cost, model.mandatory_value
     top = model.chunks.agg(F.max(F.element_at("gains", 1)).alias("g")).first()["g"] or 0
@@ -356,7 +360,7 @@ def _search_prices(model: AllocationModel, budget: int, passes: int = 4, grid: i
     high = max(float(top) / cs if cs > 0 else 0.0, float(top) * m / ct if ct > 0 else 0.0) * 1.000001 + 1.0
     low = 0.0
     evaluated: list[dict] = []
-    for _ in range(passes):
+    while True:
         prices = [low + (high - low) * i / (grid - 1) for i in range(grid)]
         points = _price_pass(model, prices)
         for p in points:
@@ -370,10 +374,33 @@ def _search_prices(model: AllocationModel, budget: int, passes: int = 4, grid: i
             break
         low = max(p["price"] for p in over)
         high = min(p["price"] for p in under if p["price"] >= low)
+        if high - low <= 1e-11 * high:
+            break
     best_bound = min(evaluated, key=lambda p: p["bound"])
     feasible = [p for p in evaluated if p["total_spend"] <= budget]
     best_feasible = max(feasible, key=lambda p: p["total_value"]) if feasible else None
-    return {"bound": best_bound, "feasible": best_feasible, "evaluated": evaluated}
+    return {"bound": best_bound, "feasible": best_feasible, "ends": (low, high)}
+
+
+def _fill_ties(model: AllocationModel, budget: int, ends: tuple[float, float]) -> DataFrame:
+    """The affordable plan next to the critical price, with tied cells upgraded in a fixed order while money lasts.
+
+    Every cell stands at one of its best choices for the critical price, so
+    the money left over, less than one cell's upgrade costs, is all that
+    separates the plan from the bound.
+    """
+    rich, poor = choices_at_price(model, ends[0]), keep(choices_at_price(model, ends[1]))
+    left = budget - _totals(poor)["cost"]
+    more = rich.join(poor.select(*CELL, F.col("cost").alias("_poor")), CELL).withColumn("_more", F.col("cost") - F.col("_poor"))
+    pinned: list[DataFrame] = [poor]
+    in_order = number_within(
+        more.where(F.col("_more") > 0), [], [F.col(c) for c in CELL], "_place", sum_cols={"_spent": F.col("_more")}, pinned=pinned
+    )
+    upgraded = materialize(in_order.where(F.col("_spent") <= left).select(*poor.columns))
+    plan = materialize(poor.join(upgraded.select(*CELL), CELL, "left_anti").unionByName(upgraded))
+    for frame in pinned:
+        frame.unpersist()
+    return plan
 
 
 def _numbered_chunks(model: AllocationModel, pinned: list[DataFrame] | None = None) -> DataFrame:
@@ -542,16 +569,10 @@ def solve(model: AllocationModel, budget: int, mode: str = "exact") -> Allocatio
     search = _search_prices(model, budget)
     bound = search["bound"]
     feasible = search["feasible"]
-    lower_value = feasible["total_value"] if feasible else model.mandatory_value
-    lower_price = feasible["price"] if feasible else None
+    filled = _fill_ties(model, budget, search["ends"])
+    lower_value = max(_totals(filled)["value"], feasible["total_value"] if feasible else model.mandatory_value)
     if mode == "bounded":
-        if lower_price is None:
-            empty = model.cells.sparkSession.createDataFrame(
-                [], "escola_id bigint, serie_id bigint, n bigint, extra bigint, gain decimal(38,0)"
-            )
-            choices = _cell_totals(model, empty)
-        else:
-            choices = choices_at_price(model, lower_price)
+        choices = filled
         result = _finish(model, budget, choices, "bounded", bound["bound"] / model.scale)
         if result.total_cost is not None and result.total_cost > budget:
             raise AssertionError("price plan exceeds the budget")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .classes import CELL
-from .packing import pack
+from .packing import pack_counts
 
 
 def cohort_blocks(enrolled: DataFrame, max_students: int) -> DataFrame:
@@ -36,29 +36,27 @@ def classmate_pairs(enrolled: DataFrame) -> DataFrame:
     return left.join(right, ["cluster", *CELL], "inner").select("cod", "cod_colega", "cluster", *CELL)
 
 
-_SLOT_SCHEMA = "escola_id bigint, serie_id bigint, tamanho bigint, ordem bigint, slot bigint, k0 bigint"
+_SLOT_SCHEMA = "escola_id bigint, serie_id bigint, tamanho bigint, primeira bigint, blocos bigint, slot bigint, k0 bigint"
 
 
 def _pack_cell(capacity: int):
+    """One row per class and block size: the blocks of that size, by number, that the class holds."""
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        escola, serie = int(pdf["escola_id"].iloc[0]), int(pdf["serie_id"].iloc[0])
-        sizes: list[int] = []
-        for size, count in zip(pdf["tamanho"], pdf["blocos"]):
-            sizes.extend([int(size)] * int(count))
-        bins = pack(sizes, capacity)
-        rows = []
-        if bins is None:
-            seen: dict[int, int] = {}
-            for s in sizes:
-                seen[s] = seen.get(s, 0) + 1
-                rows.append((escola, serie, s, seen[s], None, None))
+        cell = int(pdf["escola_id"].iloc[0]), int(pdf["serie_id"].iloc[0])
+        counts = dict(zip(pdf["tamanho"].astype(int), pdf["blocos"].astype(int)))
+        packed = pack_counts(counts, capacity)
+        if packed is None:
+            rows = [(*cell, size, 1, n, None, None) for size, n in counts.items()]
         else:
-            seen = {}
-            for slot, content in enumerate(bins, start=1):
-                for s in content:
-                    seen[s] = seen.get(s, 0) + 1
-                    rows.append((escola, serie, s, seen[s], slot, len(bins)))
-        return pd.DataFrame(rows, columns=["escola_id", "serie_id", "tamanho", "ordem", "slot", "k0"])
+            rows, given, slot, k0 = [], dict.fromkeys(counts, 0), 0, sum(times for _, times in packed)
+            for filling, times in packed:
+                for _ in range(times):
+                    slot += 1
+                    for size, n in filling.items():
+                        rows.append((*cell, size, given[size] + 1, n, slot, k0))
+                        given[size] += n
+        return pd.DataFrame(rows, columns=["escola_id", "serie_id", "tamanho", "primeira", "blocos", "slot", "k0"])
 
     return run
 
@@ -70,6 +68,8 @@ def block_slots(blocks: DataFrame, max_students: int) -> DataFrame:
     """
     sizes = blocks.groupBy(*CELL, "tamanho").agg(F.count(F.lit(1)).alias("blocos"))
     packed = sizes.groupBy(*CELL).applyInPandas(_pack_cell(max_students), _SLOT_SCHEMA)
+    last = F.col("primeira") + F.col("blocos") - 1
+    packed = packed.select(*CELL, "tamanho", "slot", "k0", F.explode(F.sequence("primeira", last)).alias("ordem"))
     # Blocks of one size within a cell are interchangeable; number them by cluster.
     ordinal = Window.partitionBy(*CELL, "tamanho").orderBy("cluster")
     numbered = blocks.withColumn("ordem", F.row_number().over(ordinal).cast("bigint"))

@@ -35,7 +35,8 @@ def cell_demand(enrolled: DataFrame, applicants: DataFrame, settings: RunSetting
     a = (
         applicants.where(
             F.col("escola_id").isNotNull()
-            & (F.col("serie_id") <= F.lit(100 * settings.possibilita_abertura_novas_turmas))
+            & F.lit(settings.possibilita_abertura_novas_turmas == 1)
+            & (F.col("serie_id") <= 100)
         )
         .select(*CELL, F.lit(0).alias("m"), F.lit(1).alias("f"))
     )

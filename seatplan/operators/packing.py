@@ -1,102 +1,138 @@
 """Exact bin packing of classmate blocks into classes of ``M`` seats.
 
-Runs per cell inside ``applyInPandas``; the input of one cell is its block
-sizes *as a multiset* - at most ``M`` distinct sizes with their counts - so a
-group never grows with the number of students.
+Runs per cell inside ``applyInPandas``.  A cell is its block sizes with their
+counts, at most ``M`` of them, and so is every step here: blocks are never
+listed one by one, and a filling that suits many classes is used for all of
+them at once.
 
 The least number of classes is found by (1) a lower bound (the larger of the
-seat bound and the Martello-Toth L2 bound), (2) first-fit decreasing, which
-is accepted when it meets the bound, and otherwise (3) an exhaustive search
-for each class count from the bound up, with symmetry breaking and memoised
-dead ends.  The search has no node limit, so the answer is always exact.
+seat bound and the Martello-Toth L2 bound), (2) filling class after class with
+the largest block left and what leaves the fewest seats empty, or largest first,
+which is accepted when it meets the bound, and otherwise (3) an exhaustive search for
+each class count from the bound up, with remembered dead ends.  The search has
+no limit, so the answer is always exact.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 
 
-def lower_bound(sizes: Sequence[int], capacity: int) -> int:
-    """Largest of ceil(total / capacity) and the L2 bound of Martello and Toth."""
-    if not sizes:
+def lower_bound(sizes: Sequence[int] | dict[int, int], capacity: int) -> int:
+    """Largest of ceil(total / capacity) and the L2 bound of Martello and Toth; ``sizes`` may have counts."""
+    counts = Counter(sizes)
+    if not counts:
         return 0
-    best = math.ceil(sum(sizes) / capacity)
+    best = math.ceil(sum(s * n for s, n in counts.items()) / capacity)
     half = capacity / 2
-    for alpha in sorted({s for s in sizes if s <= half} | {0}):
-        j1 = [s for s in sizes if s > capacity - alpha]
-        j2 = [s for s in sizes if half < s <= capacity - alpha]
-        j3 = [s for s in sizes if alpha <= s <= half]
-        spare = len(j2) * capacity - sum(j2)
-        extra = max(0, math.ceil((sum(j3) - spare) / capacity))
-        best = max(best, len(j1) + len(j2) + extra)
+    for alpha in sorted({s for s in counts if s <= half} | {0}):
+        alone = sum(n for s, n in counts.items() if s > capacity - alpha)
+        large = {s: n for s, n in counts.items() if half < s <= capacity - alpha}
+        spare = sum((capacity - s) * n for s, n in large.items())
+        small = sum(s * n for s, n in counts.items() if alpha <= s <= half)
+        best = max(best, alone + sum(large.values()) + max(0, math.ceil((small - spare) / capacity)))
     return best
 
 
-def first_fit_decreasing(sizes: Sequence[int], capacity: int) -> list[list[int]]:
-    bins: list[list[int]] = []
-    loads: list[int] = []
-    for s in sorted(sizes, reverse=True):
-        for i, load in enumerate(loads):
-            if load + s <= capacity:
-                bins[i].append(s)
-                loads[i] += s
+def fillings(counts: dict[int, int], capacity: int) -> Iterator[Counter]:
+    """Ways to fill one class with the largest block and others so that no further block fits, fullest first.
+
+    Some best packing has only such classes: any block that still fits can
+    move in from another class.
+    """
+    sizes = sorted((s for s, n in counts.items() if n), reverse=True)
+    found: list[tuple[int, tuple[int, ...]]] = []
+    stack = [(0, capacity - sizes[0], (1,))]  # sizes decided so far (the first, at least once), seats left, numbers taken
+    while stack:
+        i, room, taken = stack.pop()
+        spare = counts[sizes[i]] - taken[i]
+        if i == 0 and spare and room >= sizes[0]:
+            stack.append((0, room - sizes[0], (taken[0] + 1,)))
+        if i + 1 == len(sizes):
+            if not any(s <= room and counts[s] > n for s, n in zip(sizes, taken)):
+                found.append((room, taken))
+            continue
+        nxt = sizes[i + 1]
+        for n in range(min(counts[nxt], room // nxt) + 1):
+            stack.append((i + 1, room - n * nxt, (*taken, n)))
+    for _, taken in sorted(found, key=lambda f: (f[0], [-n for n in f[1]])):
+        yield Counter({s: n for s, n in zip(sizes, taken) if n})
+
+
+def _largest_first(counts: dict[int, int], capacity: int) -> Counter:
+    """One class filled with the largest block that fits, again and again."""
+    filling: Counter = Counter()
+    for s in sorted((s for s, n in counts.items() if n), reverse=True):
+        n = min(counts[s], capacity // s)
+        if n:
+            filling[s], capacity = n, capacity - n * s
+    return filling
+
+
+def _fill_all(counts: dict[int, int], capacity: int, choose: Callable[[dict[int, int], int], Counter]) -> list[tuple[Counter, int]]:
+    """Fill classes as ``choose`` says until no block is left, using each filling as often as it goes."""
+    left, classes = Counter(counts), []
+    while +left:
+        best = choose(left, capacity)
+        times = min(left[s] // n for s, n in best.items())
+        classes.append((best, times))
+        for s, n in best.items():
+            left[s] -= n * times
+    return classes
+
+
+def _fits_in(counts: dict[int, int], capacity: int, k: int) -> list[tuple[Counter, int]] | None:
+    """Fillings of ``k`` classes that hold all blocks, or None when there are none."""
+    sizes = sorted(counts, reverse=True)
+    start = tuple(counts[s] for s in sizes)
+    dead: set[tuple[int, ...]] = set()  # the number of classes left follows from the path's length
+    path: list[tuple[tuple[int, ...], Iterator[Counter], Counter | None]] = []
+    state, chosen = start, []
+    while True:
+        left = k - len(path)
+        if not any(state):
+            return [(c, 1) for c in chosen]
+        key = (left, *state)
+        if left and key not in dead and sum(s * n for s, n in zip(sizes, state)) <= left * capacity:
+            path.append((state, fillings(dict(zip(sizes, state)), capacity), None))
+        else:
+            dead.add(key)
+        while path:
+            state, options, _ = path[-1]
+            option = next(options, None)
+            del chosen[len(path) - 1 :]
+            if option is not None:
+                chosen.append(option)
+                state = tuple(n - option[s] for s, n in zip(sizes, state))
                 break
+            path.pop()
+            dead.add((k - len(path), *state))
         else:
-            bins.append([s])
-            loads.append(s)
-    return bins
-
-
-def _fits_in(sizes: list[int], capacity: int, k: int) -> list[list[int]] | None:
-    """Place ``sizes`` (descending) into ``k`` bins, or return None when impossible."""
-    loads = [0] * k
-    content: list[list[int]] = [[] for _ in range(k)]
-    dead: set[tuple[int, tuple[int, ...]]] = set()
-    suffix = [0] * (len(sizes) + 1)
-    for i in range(len(sizes) - 1, -1, -1):
-        suffix[i] = suffix[i + 1] + sizes[i]
-
-    def place(i: int) -> bool:
-        if i == len(sizes):
-            return True
-        if suffix[i] > k * capacity - sum(loads):
-            return False
-        state = (i, tuple(sorted(loads)))
-        if state in dead:
-            return False
-        s = sizes[i]
-        tried: set[int] = set()
-        for b in range(k):
-            load = loads[b]
-            if load in tried or load + s > capacity:
-                continue
-            tried.add(load)
-            loads[b] += s
-            content[b].append(s)
-            if place(i + 1):
-                return True
-            loads[b] -= s
-            content[b].pop()
-        dead.add(state)
-        return False
-
-    return content if place(0) else None
+            return None
 
 
-def pack(sizes: Sequence[int], capacity: int) -> list[list[int]] | None:
-    """Fewest bins holding every size whole; None when a size exceeds ``capacity``."""
-    items = sorted((int(s) for s in sizes), reverse=True)
-    if not items:
+def pack_counts(counts: dict[int, int], capacity: int) -> list[tuple[Counter, int]] | None:
+    """Fewest classes holding every block whole, as (blocks of each size, number of such classes).
+
+    None when a block exceeds ``capacity``.
+    """
+    counts = {int(s): int(n) for s, n in counts.items() if n}
+    if not counts:
         return []
-    if items[0] > capacity:
+    if max(counts) > capacity:
         return None
-    bound = lower_bound(items, capacity)
-    greedy = first_fit_decreasing(items, capacity)
-    if len(greedy) <= bound:
-        return greedy
-    for k in range(bound, len(greedy)):
-        found = _fits_in(items, capacity, k)
+    rules = (lambda left, room: next(fillings(left, room)), _largest_first)
+    good = min((_fill_all(counts, capacity, rule) for rule in rules), key=lambda c: sum(times for _, times in c))
+    for k in range(lower_bound(counts, capacity), sum(times for _, times in good)):
+        found = _fits_in(counts, capacity, k)
         if found is not None:
-            return [b for b in found if b]
-    return greedy
+            return found
+    return good
+
+
+def pack(sizes: Sequence[int], capacity: int) -> list[list[int]] | None:
+    """:func:`pack_counts` for a plain list of sizes, one list per class."""
+    packed = pack_counts(Counter(int(s) for s in sizes), capacity)
+    return None if packed is None else [sorted(f.elements(), reverse=True) for f, times in packed for _ in range(times)]

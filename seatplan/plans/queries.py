@@ -18,6 +18,7 @@ from ..streaming.intake import SignupIntake, stream_table
 from ..streaming.person_table import PersonTable
 from . import reports, results
 from .context import PlanningRun, planning_run
+from .run import publish_table
 
 
 # -- settings and rosters ------------------------------------------------------
@@ -120,24 +121,26 @@ def allocation_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return run_and_publish(spark, data_dir, out_dir)
 
 
-def placed_enrolled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Result table sol_alunos: every continuing enrolled student with their class."""
-    return results.placed_enrolled(planning_run(spark, data_dir))
+def placed_enrolled(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return result table sol_alunos: every continuing enrolled student with their class."""
+    return publish_table(planning_run(spark, data_dir), "sol_alunos", out_dir)
 
 
-def admitted_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Result table sol_priorizacao_formulario: admitted applicants with their class."""
-    return results.admitted_applicants(planning_run(spark, data_dir))
+def admitted_applicants(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return result table sol_priorizacao_formulario: admitted applicants with their class."""
+    return publish_table(planning_run(spark, data_dir), "sol_priorizacao_formulario", out_dir)
 
 
-def opened_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Result table sol_turmas: opened classes with their headcount."""
-    return results.opened_classes(planning_run(spark, data_dir))
+def opened_classes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return result table sol_turmas: opened classes with their headcount."""
+    return publish_table(planning_run(spark, data_dir), "sol_turmas", out_dir)
 
 
 def plan_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Result view indicadores: the plan's eight indicators."""
-    return results.plan_kpis(planning_run(spark, data_dir))
+    """The plan's eight indicators, also published as the temporary view ``indicadores``."""
+    kpis = results.plan_kpis(planning_run(spark, data_dir))
+    kpis.createOrReplaceTempView("indicadores")
+    return kpis
 
 
 def seat_assignment(spark: SparkSession, data_dir: str) -> DataFrame:

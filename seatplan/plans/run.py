@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.ordering import scratch_folder
-from . import results
+from . import reports, results
 from .context import PlanningRun, planning_run
-from .publish import publish
+from .publish import publish, read_published
+
+log = logging.getLogger(__name__)
 
 
 def run_and_publish(
@@ -17,8 +21,10 @@ def run_and_publish(
 
     ``out_dir`` defaults to a new folder under the session's checkpoint
     folder.  The published ``indicadores`` table is also registered as the
-    temporary view ``indicadores``.  An infeasible run writes nothing.
-    Returns the one-row plan summary.
+    temporary view ``indicadores``.  An infeasible run writes nothing; its
+    causes are logged and stand in the temporary view ``causas``, as
+    :func:`~seatplan.plans.reports.feasibility_report` gives them.  Returns
+    the one-row plan summary.
     """
     run = run or planning_run(spark, data_dir)
     plan = run.plan
@@ -36,9 +42,34 @@ def run_and_publish(
             },
         )
         kpis.createOrReplaceTempView("indicadores")
+    else:
+        causes = reports.feasibility_report(run)
+        causes.createOrReplaceTempView("causas")
+        # a fixed handful of causes in total, whatever the input
+        log.warning("no plan is possible: %s", "; ".join(str(r.asDict()) for r in causes.limit(20).collect()))
     return results.plan_row(run, plan)
 
 
+_TABLES = {
+    "sol_alunos": results.placed_enrolled,
+    "sol_priorizacao_formulario": results.admitted_applicants,
+    "sol_turmas": results.opened_classes,
+}
+
+
+def publish_table(run: PlanningRun, name: str, out_dir: str | None = None) -> DataFrame:
+    """Write one result table as a complete run of its own under ``out_dir`` and return it as written.
+
+    An infeasible plan writes nothing and gives an empty table.
+    """
+    rows = _TABLES[name](run)
+    if run.plan.status == "infeasible":
+        return rows
+    target = out_dir or scratch_folder(run.spark, name)
+    publish(run.spark, target, {name: rows})
+    return read_published(run.spark, target, name)
+
+
 VIEW_NAMES = ("base_matriculados", "base_formulario", "turmas", "indicadores")
 
 

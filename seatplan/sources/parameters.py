@@ -48,7 +48,7 @@ def load_parameters(parametro: DataFrame) -> DataFrame:
             F.when(
                 F.col("num").between(-(2**63), 2**63 - 1), F.col("num").cast("bigint")
             ).alias("v"),
-            F.col("num").isNull().alias("bad"),
+            F.coalesce(~F.col("num").between(-(2**63), 2**63 - 1), F.lit(True)).alias("bad"),
         )
     )
     wide = rows.groupBy().pivot("chave", list(SETTING_KEYS)).agg(
