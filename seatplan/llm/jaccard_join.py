@@ -310,8 +310,10 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     for round_ in range(ROUNDS + 1):
         members = lists.join(tops, "node", "left").select("key", "node", "shared", F.coalesce("top", "node").alias("top"))
         pairs = _few_pairs(members, round_) if round_ < ROUNDS else _all_pairs_left(members)
-        links = materialize(links.union(_similar(_promising(pairs, own), sets)))
-        tops = connected(links)
+        found = materialize(_similar(_promising(pairs, own), sets))
+        if not found.isEmpty():
+            links = links.union(found)
+            tops = connected(links)
     groups = classes.join(tops, "node", "left").select("set", "size", F.coalesce("top", "node").alias("_top"))
     found = each.join(groups, ["set", "size"], "left")
     return found.select(
