@@ -144,7 +144,7 @@ def test_toxicity_learns_pairs_and_holds_up(spark):
     rows, labels = [], []
     for i in range(1200):
         insult, group = rng.random(2) < 0.5
-        words = [*rng.choice(filler, 12), *["fool"] * insult, *["townsfolk"] * group]
+        words = [*rng.choice(filler, 12), *["fool"] * int(insult), *["townsfolk"] * int(group)]
         rows.append((i, " ".join(rng.permutation(words))))
         labels.append((i, int(insult and group)))
     docs = spark.createDataFrame([*rows, (5000, None)], "doc_id long, text string")
