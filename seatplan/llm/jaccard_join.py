@@ -33,7 +33,7 @@ from math import comb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatplan.llm.components import connected
@@ -213,35 +213,46 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * both >= 80 * (F.size("_a") + F.size("_b") - both)).select("a", "b")
 
 
+def _lists_in_common(s: Column, t: Column) -> Column:
+    """Lists that similar sets of s and t elements share at least.
+
+    If two sets have o elements in common, their first p and q elements have
+    at least o - max(s - p, t - q) in common.
+    """
+    # elements of a set of this size that enter no list
+    unlisted = lambda n: F.ceil((n + F.ceil(n * 4 / 5)) * 4 / 9) - 1 - F.floor(n / SPARE)
+    return F.greatest(F.lit(1), F.ceil((s + t) * 4 / 9) - F.greatest(unlisted(s), unlisted(t)))
+
+
+def _sizes_fit(s: Column, t: Column) -> Column:
+    """Whether sets of s and t elements can be similar at all."""
+    return 5 * F.least(s, t) >= 4 * F.greatest(s, t)
+
+
 def _rarest_lists(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lists in which each node must meet every similar one, and all lists of each node as an array.
 
     Similar sets share at least one list and the spare ones of the smaller
     set, which has at least 4/5 of the other's size.  Nodes with fewer lists
     are done.  Of the others' lists, those needed to reach that number can be
-    left out of the search; the longest are.
+    left out of the search; the longest are.  ``rest`` counts a node's lists
+    from this one on, shortest first.
     """
     least = (1 + F.floor(F.ceil(F.col("size") * 4 / 5) / SPARE)).cast("int")
     lengths = lists.groupBy("key").agg(F.count(F.lit(1)).alias("length"))
     own = lists.join(lengths, "key").groupBy("node", "size").agg(F.sort_array(F.collect_list(F.struct("length", "key"))).alias("keys"))
     own = materialize(own.where(F.size("keys") >= least).select("node", "size", F.col("keys.key").alias("keys"), least.alias("least")))
-    shared = (F.size("keys") / F.col("size")).alias("shared")
-    return own.select(F.explode(F.slice("keys", F.lit(1), F.size("keys") - F.col("least") + 1)).alias("key"), "node", shared), own
+    n = F.size("keys")
+    searched = own.select("node", "size", n.alias("n_lists"), F.posexplode(F.slice("keys", F.lit(1), n - F.col("least") + 1)).alias("_at", "key"))
+    return searched.withColumn("rest", F.col("n_lists") - F.col("_at")).drop("_at"), own
 
 
 def _promising(pairs: DataFrame, own: DataFrame) -> DataFrame:
-    """Pairs (a, b) that share as many lists as similar sets of their sizes must.
-
-    If two sets of s and t elements have o in common, their first p and q
-    elements have at least o - max(s - p, t - q) in common.
-    """
+    """Pairs (a, b) that share as many lists as similar sets of their sizes must."""
     s, t = F.col("_s"), F.col("_t")
-    # elements of a set of this size that enter no list
-    unlisted = lambda n: F.ceil((n + F.ceil(n * 4 / 5)) * 4 / 9) - 1 - F.floor(n / SPARE)
-    least = F.greatest(F.lit(1), F.ceil((s + t) * 4 / 9) - F.greatest(unlisted(s), unlisted(t)))
     side = lambda node, size, keys: own.select(F.col("node").alias(node), F.col("size").alias(size), F.col("keys").alias(keys))
     both = pairs.distinct().join(side("a", "_s", "_k"), "a").join(side("b", "_t", "_l"), "b")
-    return both.where((5 * F.least(s, t) >= 4 * F.greatest(s, t)) & (F.size(F.array_intersect("_k", "_l")) >= least)).select("a", "b")
+    return both.where(_sizes_fit(s, t) & (F.size(F.array_intersect("_k", "_l")) >= _lists_in_common(s, t))).select("a", "b")
 
 
 def _few_pairs(members: DataFrame, round_: int) -> DataFrame:
@@ -253,7 +264,7 @@ def _few_pairs(members: DataFrame, round_: int) -> DataFrame:
     """
     drawn = F.xxhash64(F.lit(round_), F.col("node"))
     centres = members.groupBy("key").agg(
-        F.max(F.struct("shared", drawn, "node", "top")).alias("_hub"), F.min(F.struct(drawn, "node", "top")).alias("_drawn")
+        F.max(F.struct(F.col("n_lists") / F.col("size"), drawn, "node", "top")).alias("_hub"), F.min(F.struct(drawn, "node", "top")).alias("_drawn")
     )
     ends = F.array(*[F.struct(F.col(c)["node"].alias("node"), F.col(c)["top"].alias("top")) for c in ("_hub", "_drawn")])
     pairs = members.join(centres, "key").select("node", "top", F.explode(ends).alias("_c"))
@@ -263,15 +274,25 @@ def _few_pairs(members: DataFrame, round_: int) -> DataFrame:
 
 
 def _all_pairs_left(members: DataFrame) -> DataFrame:
-    """All pairs of a list not known to be connected: those outside its largest connected part, with every other member."""
+    """All pairs of a list not known to be connected: those outside its largest connected part, with every other member.
+
+    Similar sets are paired in the first list that they share, so both must
+    have as many lists from there on as they have to share.  This spares most
+    near copies just below the threshold: what was changed in them is in no
+    other set, and few lists are left.
+    """
     parts = members.groupBy("key", "top").count()
     largest = parts.groupBy("key").agg(F.max(F.struct("count", "top")).alias("_m"), F.count(F.lit(1)).alias("_parts"))
     mixed = largest.where(F.col("_parts") > 1).select("key", F.col("_m.top").alias("_main"))
     here = members.join(mixed, "key")
-    outside = here.where(F.col("top") != F.col("_main")).select("key", F.col("node").alias("_n"), F.col("top").alias("_t"))
+    outside = here.where(F.col("top") != F.col("_main")).select(
+        "key", F.col("node").alias("_n"), F.col("top").alias("_t"), F.col("size").alias("_s"), F.col("rest").alias("_r")
+    )
+    s, t = F.col("_s"), F.col("size")
+    may_link = _sizes_fit(s, t) & (F.least("_r", "rest") >= _lists_in_common(s, t))
     # two members outside the largest part meet once
     once = (F.col("top") == F.col("_main")) | (F.col("_n") < F.col("node"))
-    pairs = outside.join(here, "key").where((F.col("top") != F.col("_t")) & once)
+    pairs = outside.join(here, "key").where((F.col("top") != F.col("_t")) & once & may_link)
     return pairs.select(F.least("node", "_n").alias("a"), F.greatest("node", "_n").alias("b"))
 
 
@@ -308,7 +329,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     sets = materialize(_sets(source.join(ids, "_id", "left_semi")))
     tops = connected(links)
     for round_ in range(ROUNDS + 1):
-        members = lists.join(tops, "node", "left").select("key", "node", "shared", F.coalesce("top", "node").alias("top"))
+        members = lists.join(tops, "node", "left").select("key", "node", "size", "n_lists", "rest", F.coalesce("top", "node").alias("top"))
         pairs = _few_pairs(members, round_) if round_ < ROUNDS else _all_pairs_left(members)
         found = materialize(_similar(_promising(pairs, own), sets))
         if not found.isEmpty():
