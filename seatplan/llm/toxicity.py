@@ -75,31 +75,38 @@ def _raw(bias, weight, vector, rows, flat, n):
     return bias + np.bincount(rows, weight[flat], n) + 0.5 * ((total * total).sum(1) - square), total, v
 
 
-def choose_terms(documents: list[np.ndarray], toxic: np.ndarray) -> dict[int, int]:
+def choose_terms(terms: np.ndarray, lengths: np.ndarray, toxic: np.ndarray) -> dict[int, int]:
     """The terms whose share of documents differs most between the classes, by z-score; rare ones are left out."""
-    flat = np.concatenate([*documents, np.empty(0, np.int64)]).astype(np.int64)
-    in_toxic = np.repeat(toxic.astype(bool), [len(d) for d in documents])
-    terms, at = np.unique(flat, return_inverse=True)
+    in_toxic = np.repeat(toxic.astype(bool), lengths)
+    a, b = (np.bincount(terms[part], minlength=1 << HASH_BITS) for part in (in_toxic, ~in_toxic))
+    found = np.flatnonzero(a + b >= 4)
+    a, b = a[found], b[found]
     n1, n0 = toxic.sum(), len(toxic) - toxic.sum()
-    a, b = np.bincount(at, in_toxic, len(terms)), np.bincount(at, ~in_toxic, len(terms))
     share = (a + b) / (n0 + n1)
     z = np.abs(a / n1 - b / n0) / np.sqrt(np.maximum(share * (1 - share), 1e-9) * (1 / n1 + 1 / n0))
-    z[(a + b < 4) | (z < 3)] = 0
+    z[z < 3] = 0
     best = np.argsort(-z, kind="stable")[:MAX_TERMS]
-    return {int(terms[i]): k for k, i in enumerate(best[z[best] > 0])}
+    return {int(found[i]): k for k, i in enumerate(best[z[best] > 0])}
 
 
-def train(documents: list[np.ndarray], toxic: np.ndarray, epochs: int = 30, seed: int = 1) -> FactorizationMachine:
-    """Fit by adaptive gradient steps on the logistic loss.  With one class only, every text gets its share."""
+def train(flat_terms: np.ndarray, lengths: np.ndarray, toxic: np.ndarray, epochs: int = 30, seed: int = 1) -> FactorizationMachine:
+    """Fit by adaptive gradient steps on the logistic loss.  With one class only, every text gets its share.
+
+    ``flat_terms`` has the terms of all documents one after another, ``lengths`` their number per document.
+    """
     n1 = int(toxic.sum())
     rate = (n1 + 0.5) / (len(toxic) + 1) if n1 else 0.0
     start = float(np.log(rate / (1 - rate))) if n1 else -30.0
-    terms = choose_terms(documents, toxic) if 0 < n1 < len(toxic) else {}
+    terms = choose_terms(flat_terms, lengths, toxic) if 0 < n1 < len(toxic) else {}
     rng = np.random.default_rng(seed)
     weight, vector = np.zeros(len(terms)), rng.normal(0, 0.05, (len(terms), FACTORS))
     if not terms:
         return FactorizationMachine(terms, start, weight, vector)
-    places = [np.array([terms[t] for t in d.tolist() if t in terms], np.int64) for d in documents]
+    place = np.full(1 << HASH_BITS, -1, np.int32)
+    place[list(terms)] = list(terms.values())
+    place = place[flat_terms]
+    kept = np.concatenate([[0], np.cumsum(place >= 0, dtype=np.int32)])[np.cumsum(lengths)]
+    places = np.split(place[place >= 0].astype(np.int64), kept[:-1])
     bias, gw, gv, gb = start, np.full(len(terms), 1e-2), np.full(vector.shape, 1e-2), 1e-2
     for _ in range(epochs):
         order = rng.permutation(len(places))
@@ -143,8 +150,9 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("_text"))
     # the sample has a fixed size at most, so it can go to every task
     rows = texts.join(F.broadcast(sample), "_id").select("_toxic", "_text").mapInPandas(terms, "toxic int, terms array<int>")
-    found = rows.toPandas()
-    return train([np.asarray(t, np.int64) for t in found["terms"]], found["toxic"].to_numpy(np.float64))
+    found = rows.toArrow()  # one flat array; an object for each row would take several times its memory
+    lists = found.column("terms").combine_chunks()
+    return train(lists.flatten().to_numpy(), lists.value_lengths().to_numpy(), found.column("toxic").to_numpy().astype(np.float64))
 
 
 def score(docs: DataFrame, model: FactorizationMachine, text_col: str = "text") -> DataFrame:
