@@ -47,7 +47,7 @@ OFTEN = 2
 #: Common shingles that are put last in the order, at most; the list (8 bytes each) goes to every task.
 MAX_COMMON = 800_000
 #: Rounds with a few pairs per member before the full one.
-ROUNDS = 2
+ROUNDS = 1
 #: Largest set for which subsets may be listed.
 MAX_SMALL = 16
 
