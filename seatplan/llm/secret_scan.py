@@ -4,13 +4,17 @@ Known forms are assignments to a telling name, access keys and long hex runs.
 Further strings of letters, digits and signs are put to three tests of
 randomness under the alphabet they seem to be written in: even use of the
 alphabet (chi-squared), runs above and below its middle, and correlation of
-neighbours.  Ordinary words of the same length show how often text passes by
-chance; each length class gets the lowest score at which the estimated share
-of false finds stays under ``FALSE_SHARE``.
+neighbours.  Long words and names in program code often pass these too, so
+each string also gets the chance that ordinary writing looks this much like
+random signs, from how often letters follow each other in words and names.
+In each length class, the Benjamini-Hochberg rule on these chances keeps the
+expected share of ordinary strings among the finds under ``FALSE_SHARE``.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,10 +27,28 @@ HEX = r"[0-9a-f]{24,}"
 OPAQUE = r"[A-Za-z0-9+/_-]{16,}"
 KINDS = ("assign", "access", "hex", "random")
 FALSE_SHARE = 0.05
+#: Strings with a lower score in the tests of randomness are too regular, such as rows of one sign or the alphabet.
+LEAST_SCORE = 0.001
 #: Length classes start at these lengths.
 LENGTHS = (16, 20, 24, 32, 48, 64)
-#: Scores are counted in this many steps between 0 and 1.
-STEPS = 100
+#: Chances are counted by their negative binary logarithm, up to this one.
+MOST_BITS = 200
+
+#: Half bits that each letter a-z (A is 0) costs after the letters a-z, one group each: from words of English, German,
+#: French, Spanish, Italian, Portuguese, Dutch, Swedish, Finnish, Polish, Czech and Turkish, and names in program code.
+AFTER_LETTER = (
+    "MKIIRPKOKPLGIGNLRGIGLLOPMN GPNPFQQQGISGPPHPTILOHTRTJR GSMQGSSFHPJJQQFQTKOHKSTTQN GQQMDRQRGQQNQMGPTLLOJQQSOP "
+    "LNJJLKMPLPMHKFPLPFGHONPKOO HRQNHIQSESTJQPEPTILKITSTPS HPQPESLLGTQKOIIOTIILHQQTRQ FSRODSTQGQPKONHSTKPIKSRTNT "
+    "KMIKIJKRPOMIJFIMQKGHQLRORM EQPMDQQSISMQNLGOTRJNIORUSP FQNPFSONHTLJQMGOTKJIHPMTMR GPQLEHPQFRPHOOHOTRJJJQRRMQ "
+    "EJQPERRSHTRNKOHHTRLOJSSTPS GQJHGMHPHRNOPLGPSRIGKMRTMP OKKIOLMPMQMJIFMJSFIIILLRRN FQMOGQQOITQIQPFJTGMIJRRTMR "
+    "NTSRRTTTOTURTQRSRNROATMTTT GOLKEPKPHRNNKJHPQKJIKNPTLN IRJQEQOLHSLMOPJKRQIFJQPTLP GROPFPSGGTPNPPHOTHKJIRPSKP "
+    "KKLMHLMQJOMHIGNJTGHHOOQPPM DRQRDRSSGTRPPNGRTNNSMRSTKR FRQMFQRHETQNRKHQUIKRMTPRJQ INFPHNRQGTQNNSMGTPNDPSRNLO "
+    "GLINIONNKNLKIJIGTLGGLPLTNO FONMETOPGQNNLIINRPOMIPLTIM"
+).replace(" ", "")
+#: Half bits that a lower-case letter, capital, digit or sign costs after each of these.
+AFTER_KIND = "BHKJ" "DCJH" "HHBG" "DDFG"
+#: Ways in which ``randomness`` reads a string.
+ALPHABETS = 10
 
 _SPAN = "array<struct<start:int,end:int,found:string>>"
 
@@ -77,69 +99,90 @@ def _tail(z: Column) -> Column:
     return F.least(F.lit(1.0), 2 / (1 + F.exp(1.5976 * z + 0.070565989 * z * z * z)))
 
 
+def _ordinary_bits(values: Column) -> Column:
+    """Bits that ordinary writing needs for a string: the negative binary logarithm of its chance there.
+
+    Letters depend on the one before within a word; a capital after a lower-case letter starts a new word.
+    """
+    kind = lambda v: F.when(v >= 62, 3).when(v >= 36, 0).when(v >= 10, 1).otherwise(2)
+    letter = lambda v: (v - 10) % 26
+    cost = lambda table, row, width, column: (F.ascii(F.substring(F.lit(table), row * width + column + 1, F.lit(1))) - 65) / 2
+    alone = lambda v: F.when(v >= 62, 1.0).when(v >= 10, math.log2(26)).otherwise(math.log2(10))
+    inside = lambda a, b: a.between(10, 61) & b.between(10, 61) & ~((a >= 36) & (b < 36))
+    step = lambda a, b: cost(AFTER_KIND, kind(a), 4, kind(b)) + F.when(
+        inside(a, b), cost(AFTER_LETTER, letter(a), 26, letter(b))
+    ).otherwise(alone(b))
+    return F.aggregate(_neighbours(values), 2 + alone(F.get(values, F.lit(0))), lambda bits, p: bits + step(p["a"], p["b"]))
+
+
+def _neighbours(values: Column) -> Column:
+    return F.arrays_zip(F.slice(values, 1, F.size(values) - 1).alias("a"), F.slice(values, 2, F.size(values) - 1).alias("b"))
+
+
 def randomness(words: DataFrame, word_col: str) -> DataFrame:
-    """Add ``score``: how well a string passes as random, from 0 to 1 (three times the least of three tails)."""
+    """Add ``score`` and ``bits`` to strings of letters, digits and signs.
+
+    ``score`` tells how well a string passes as random, from 0 to 1 (three
+    times the least of three tails).  ``bits`` is the negative binary
+    logarithm of the chance that ordinary writing looks as random: random
+    signs produce the string 2^k times as often as writing does, and by
+    Markov's inequality writing reaches this with a chance of 2^-k at most,
+    in each alphabet.
+    """
     w = F.col(word_col)
-    lower_hex, upper_hex = w.rlike("^[0-9a-f]+$"), w.rlike("^[0-9A-F]+$")
-    # places in the inferred alphabet, and its size
-    coded = words.withColumn("_v", _values(w)).withColumn(
-        "_size", F.when(lower_hex | upper_hex, 16).when(w.rlike("^[A-Z2-7]+$"), 32).when(w.rlike("^[A-Za-z0-9]+$"), 62).otherwise(64)
-    )
-    coded = coded.withColumn(
-        "_v",
-        F.when(lower_hex, F.transform("_v", lambda v: F.when(v >= 36, v - 26).otherwise(v)))
-        .when((F.col("_size") == 32) & ~upper_hex, F.transform("_v", lambda v: F.when(v >= 10, v - 10).otherwise(v + 24)))
-        .otherwise(F.col("_v")),
+    is_all = lambda signs: w.rlike(f"^[{signs}]+$")
+    # size of the inferred alphabet, and what to add to the places of digits, capitals and lower-case letters in it
+    alphabets = (
+        ("0-9a-f", 16, 0, 0, -26), ("0-9A-F", 16, 0, 0, 0), ("a-z", 26, 0, 0, -36), ("A-Z", 26, 0, -10, 0), ("A-Z2-7", 32, 24, -10, 0),
+        ("0-9a-z", 36, 0, 0, -26), ("0-9A-Z", 36, 0, 0, 0), ("A-Za-z", 52, 0, -10, -10), ("A-Za-z0-9", 62, 0, 0, 0),
     )
+    inferred = F.lit(None)
+    for signs, *numbers in reversed((*alphabets, ("", 64, 0, 0, 0))):
+        one = F.struct(*[F.lit(x).alias(k) for k, x in zip(("size", "digit", "capital", "small"), numbers)])
+        inferred = F.when(is_all(signs), one).otherwise(inferred) if signs else one
+    coded = words.withColumn("_plain", _values(w)).withColumn("_in", inferred).withColumn("_size", F.col("_in.size"))
+    shift = lambda v: F.when(v >= 62, 0).when(v >= 36, F.col("_in.small")).when(v >= 10, F.col("_in.capital")).otherwise(F.col("_in.digit"))
+    coded = coded.withColumn("_v", F.transform("_plain", lambda v: v + shift(v)))
     n = F.size("_v").cast("double")
     mean = (F.col("_size") - 1) / 2
     quarter = lambda q: F.size(F.filter("_v", lambda v: F.floor(v * 4 / F.col("_size")) == q))
     chi = sum((quarter(q) - n / 4) * (quarter(q) - n / 4) for q in range(4)) / (n / 4)
     # cube root makes a chi-squared value with 3 degrees of freedom nearly normal; only its upper tail speaks against randomness
     uneven = F.greatest((F.cbrt(chi / 3) - (1 - 2 / 27)) / F.sqrt(F.lit(2 / 27)), F.lit(0.0))
-    pairs = F.arrays_zip(F.slice("_v", 1, F.size("_v") - 1).alias("a"), F.slice("_v", 2, F.size("_v") - 1).alias("b"))
+    pairs = _neighbours(F.col("_v"))
     turns = F.size(F.filter(pairs, lambda p: (p["a"] > mean) != (p["b"] > mean)))
     runs = (turns - (n - 1) / 2) / (F.sqrt(n - 1) / 2)
     total = lambda a, f: F.aggregate(a, F.lit(0.0), lambda s, x: s + f(x))
     spread = F.greatest(total(F.col("_v"), lambda v: (v - mean) * (v - mean)), F.lit(1e-9))
     serial = total(pairs, lambda p: (p["a"] - mean) * (p["b"] - mean)) / spread * F.sqrt(n)
     least = F.least(_tail(uneven), _tail(runs), _tail(serial))
-    return coded.withColumn("score", F.least(F.lit(1.0), 3 * least)).drop("_v", "_size")
+    bits = _ordinary_bits(F.col("_plain")) - n * F.log2(F.col("_size")) - math.log2(ALPHABETS)
+    return coded.withColumns({"score": F.least(F.lit(1.0), 3 * least), "bits": F.greatest(F.lit(0.0), bits)}).drop(
+        "_plain", "_in", "_v", "_size"
+    )
 
 
 def _length_class(word: Column) -> Column:
     return sum((F.length(word) >= n).cast("int") for n in LENGTHS)
 
 
-def thresholds(scored: DataFrame) -> DataFrame:
-    """Lowest score to accept, for each length class ``band`` in which any score will do.
+def thresholds(judged: DataFrame) -> DataFrame:
+    """Lowest ``step`` to accept as ``least``, for each length class ``band`` in which any is.
 
-    ``scored`` has ``band``, ``score`` and ``ordinary`` (a string of letters
-    of one case: a word).  Among strings of a class, the expected number of
-    chance finds at a score is their count times the share of ordinary words,
-    of this class or a shorter one, that reach it.  All strings are counted;
-    the table has at most ``len(LENGTHS) * STEPS`` rows.
+    ``judged`` has one row per string, with ``band`` and the whole bits
+    ``step`` of its chance.  The expected number of ordinary strings that
+    reach a step is at most the count of all strings times 2^-step; it must
+    stay under ``FALSE_SHARE`` of those that do reach it.  All strings are
+    counted; the table of counts has at most ``len(LENGTHS) * (MOST_BITS + 1)`` rows.
     """
-    step = F.floor(F.col("score") * STEPS).cast("int").alias("step")
-    counts = scored.groupBy("band", step).agg(
-        F.count_if("ordinary").alias("words"), F.count_if(~F.col("ordinary")).alias("others")
-    )
-    shape = counts.sparkSession.range(1).select(
-        F.explode(F.sequence(F.lit(1), F.lit(len(LENGTHS)))).alias("band"), F.sequence(F.lit(0), F.lit(STEPS)).alias("steps")
-    )
-    grid = shape.select("band", F.explode("steps").alias("step")).join(counts, ["band", "step"], "left").fillna(0)
-    above = Window.partitionBy("band").orderBy(F.desc("step"))
-    shorter = Window.partitionBy("step").orderBy("band")
-    reach = grid.select("band", "step", F.sum("words").over(above).alias("words"), F.sum("others").over(above).alias("others"))
-    known = reach.withColumn("words", F.sum("words").over(shorter))
-    all_of = Window.partitionBy("band")
-    chance = (F.col("words") + 1) / (F.max("words").over(all_of) + 1)
-    expected = chance * F.max("others").over(all_of)
+    counts = judged.groupBy("band", "step").agg(F.count("*").alias("n"))
+    band = Window.partitionBy("band")
+    reach, total = F.sum("n").over(band.orderBy(F.desc("step"))), F.sum("n").over(band)
     return (
-        known.withColumn("ok", (F.col("others") > 0) & (expected <= FALSE_SHARE * F.col("others")))
+        counts.withColumn("ok", total * F.pow(F.lit(2.0), -F.col("step")) <= FALSE_SHARE * reach)
         .where("ok")
         .groupBy("band")
-        .agg((F.min("step") / STEPS).alias("least"))
+        .agg(F.min("step").alias("least"))
     )
 
 
@@ -149,7 +192,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Returns ``id_col`` and ``secrets array<struct<start, kind, end, found>>``
     ordered by start, then by kind: 0 an assignment (``found`` is the value,
     6 characters at least), 1 an access key, 2 a hex run, 3 a string that
-    passes as random and overlaps none of the others.  Places count
+    looks random and overlaps none of the others.  Places count
     characters, the end is exclusive.  One row per input row; null and empty
     texts have none, null and repeated keys are kept.  Other columns are left
     out.
@@ -175,14 +218,13 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     free = ~F.exists("_known", lambda k: (k["start"] < F.col("end")) & (F.col("start") < k["end"]))
     scored = materialize(
         randomness(strings.where(free).drop("_known"), "found").select(
-            "_row", "start", "end", "found", "score", _length_class(F.col("found")).alias("band"),
-            F.col("found").rlike("^([a-z]+|[A-Z]?[a-z]+|[A-Z]+)$").alias("ordinary"),
+            "_row", "start", "end", "found", _length_class(F.col("found")).alias("band"),
+            F.when(F.col("score") >= LEAST_SCORE, F.least(F.floor("bits"), F.lit(MOST_BITS))).otherwise(0).cast("int").alias("step"),
         )
     )
     accepted = (
-        scored.where(~F.col("ordinary"))
-        .join(thresholds(scored), "band")
-        .where(F.col("score") >= F.col("least"))
+        scored.join(thresholds(scored), "band")
+        .where(F.col("step") >= F.col("least"))
         .groupBy("_row")
         .agg(F.collect_list(F.struct("start", F.lit(3).alias("kind"), "end", "found")).alias("random"))
     )

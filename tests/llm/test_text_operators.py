@@ -99,6 +99,18 @@ def test_random_strings_stand_out_from_words(spark):
     assert sum(bool(found[100 + i]["secrets"]) for i in range(300)) < 15
 
 
+def test_names_in_code_are_no_secrets_and_keys_of_letters_are(spark):
+    rng = np.random.default_rng(6)
+    names = ["getElementByIdAndName", "toLocaleDateString", "DEFAULT_BUFFER_SIZE", "internationalization", "abcdefghijklmnopqrstuvwxyz", "-" * 40]
+    # keys made up for the test
+    keys = ["".join(rng.choice(list(letters), 24)) for letters in ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ") for _ in range(20)]
+    for strings in (names + keys, names, keys[:1]):
+        docs = spark.createDataFrame([(i, f"see {s} here") for i, s in enumerate(strings)], "doc_id long, text string")
+        found = {strings[i] for i, r in by_id(secret_scan.find_secrets(docs)).items() if r["secrets"]}
+        assert not found & set(names)
+        assert len(found) >= 0.9 * len(set(strings) - set(names))
+
+
 def test_similar_documents(docs, texts):
     found, expected = by_id(jaccard_join.link_similar(docs)), plain.jaccard_groups(texts)
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == expected
