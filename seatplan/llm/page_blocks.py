@@ -12,8 +12,10 @@ BLOCK_TAGS = frozenset(
     "form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol optgroup option p pre section select summary table tbody "
     "td tfoot th thead tr ul".split()
 )
-#: Elements whose content is no text of the page.
-SKIPPED = frozenset("script style template noscript title textarea svg iframe object canvas math".split())
+#: Elements whose content is no text of the page: up to the next closing tag, whatever stands before it ...
+RAW = frozenset("script style title textarea iframe".split())
+#: ... and with elements inside; the notes of a formula repeat it in another language and aren't shown.
+SKIPPED = frozenset("template noscript svg object canvas annotation annotation-xml".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that an opening tag of the same kind closes.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
@@ -23,6 +25,12 @@ _TAG = re.compile(
 )
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
+#: Where tags are no tags: comments and raw text.
+_NO_TAGS = rf"<!--.*?(?:-->|\Z)|<({'|'.join(sorted(RAW))})\b(?:[^>]*[^>/])?>.*?(?:</\1\b|\Z)"
+_RAW_END = {tag: re.compile(rf"</{tag}\b[^>]*>", re.I) for tag in RAW}
+_SAME = {
+    tag: re.compile(rf"""{_NO_TAGS}|<(/?){tag}(?![\w:-])((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""", re.I | re.S) for tag in SKIPPED
+}
 
 
 @dataclass
@@ -39,16 +47,36 @@ def _names(tag: str, attributes: str) -> tuple[str, ...]:
     return (tag, *("." + f for f in found))
 
 
+def _ends(page: str, tag: str) -> dict[int, int]:
+    """Where the content of each closed element of this kind starts, and where its closing tag ends."""
+    ends, opened = {}, []
+    for m in _SAME[tag].finditer(page):
+        if m[2] is None:
+            continue
+        if not m[2]:
+            if not _closes_itself(tag, m[3]):
+                opened.append(m.end())
+        elif opened:
+            ends[opened.pop()] = m.end()
+    return ends
+
+
+def _closes_itself(tag: str, attributes: str) -> bool:
+    return tag in ("svg", "annotation", "annotation-xml") and attributes.endswith("/")
+
+
 def page_blocks(page: str | None) -> list[Block]:
     """The blocks of a page in order, with character references decoded and white space made single blanks.
 
     Scripts, styles, comments and other content that is never shown are left
-    out; nothing else is.  Unclosed and stray tags are put up with.
+    out; nothing else is.  Unclosed and stray tags are put up with: of an
+    element that is never closed only the tag is left out, unless it holds raw text.
     """
     page = page or ""
     blocks: list[Block] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
     parts: list[str] = []
+    ends: dict[str, dict[int, int]] = {}
     linked = at = 0
 
     def close() -> None:
@@ -73,10 +101,16 @@ def page_blocks(page: str | None) -> list[Block]:
         if not m[2]:
             continue
         tag = m[2].lower()
-        if tag in SKIPPED and not m[1]:
-            end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
+        if tag in RAW and not m[1]:
+            end = _RAW_END[tag].search(page, at)
             at = end.end() if end else len(page)
             continue
+        if tag in SKIPPED:
+            if not m[1]:
+                if tag not in ends:
+                    ends[tag] = _ends(page, tag)
+                at = ends[tag].get(at, at)
+            continue
         if tag in BLOCK_TAGS:
             close()
         elif tag == "br":

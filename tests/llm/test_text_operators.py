@@ -177,6 +177,25 @@ def test_page_blocks():
     assert page_blocks.page_blocks(None) == page_blocks.page_blocks("") == []
 
 
+@pytest.mark.parametrize(
+    "inside, shown",
+    [
+        ('<svg viewBox="0 0 1 1"/>', "a b"),
+        ("<svg><title/><svg><text>no</text></svg>no</svg>", "a b"),
+        ("<math/>", "a b"),
+        ("<math><semantics><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></semantics></math>", "a x=2 b"),
+        ("<object data=x>", "a b"),
+        ("<canvas>", "a b"),
+        ("<noscript>", "a b"),
+        ("<object>no<object>no</object>no</object>", "a b"),
+        ("<canvas><!-- </canvas> -->no<script>'</canvas>'</script>no</canvas>", "a b"),
+    ],
+)
+def test_elements_that_are_not_shown_take_no_other_text_along(inside, shown):
+    page = f"<p>a {inside} b</p><p>c</p><svg><text>no</text></svg><p>d</p>"
+    assert [b.text for b in page_blocks.page_blocks(page)] == [shown, "c", "d"]
+
+
 def test_labeller_slopes_and_held_out_pages():
     rng = np.random.default_rng(8)
     texts = [" ".join(rng.choice(["some", "words", "for", "pages", "here"], rng.integers(1, 40))) for _ in range(300)]
