@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterator
 
 import pandas as pd
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from seatplan.llm.block_labeller import Labeller, inputs, train
 from seatplan.llm.page_blocks import page_blocks
 
-#: Pages whose words fill the labeller's practice pages, and characters taken of each.
+#: Pages whose words fill the labeller's practice pages, and characters of text after which no more blocks of one are drawn.
 PRACTICE_PAGES, PRACTICE_CHARS = 200, 20_000
 #: Pages that a task labels at a time.
 ROWS = 500
@@ -19,12 +20,33 @@ ROWS = 500
 BETWEEN = "\n\n"
 
 
+def practice_texts(page: str) -> list[str]:
+    """Texts of blocks drawn from all parts of a page."""
+    texts = [b.text[:PRACTICE_CHARS] for b in page_blocks(page)]
+    drawn, size = [], 0
+    for text in random.Random(0).sample(texts, len(texts)):
+        if size >= PRACTICE_CHARS:
+            break
+        drawn.append(text)
+        size += len(text)
+    return drawn
+
+
 def fit(pages: DataFrame, html_col: str = "html") -> Labeller:
     """Train a labeller on practice pages with words from a fixed number of pages."""
+
+    @F.pandas_udf("array<string>")
+    def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series([practice_texts(p) for p in batch], dtype="object")
+
     html = F.col(html_col).cast("string")
-    some = pages.where(html.isNotNull()).select(F.xxhash64(html).alias("order"), F.left(html, F.lit(PRACTICE_CHARS)).alias("html"))
-    rows = some.orderBy("order", "html").limit(PRACTICE_PAGES).collect()
-    return train([b.text for r in rows for b in page_blocks(r["html"])])
+    known = pages.where(html.isNotNull()).select(F.xxhash64(html).alias("order"), html.alias("html"))
+    first = known.select("order").orderBy("order").limit(PRACTICE_PAGES).collect()
+    if not first:
+        return train([])
+    some = known.where(F.col("order") <= max(r["order"] for r in first)).select("order", texts("html").alias("texts"))
+    return train([t for r in some.orderBy("order", "texts").limit(PRACTICE_PAGES).collect() for t in r["texts"]])
 
 
 def main_text(pages: list[str | None], labeller: Labeller) -> list[str]:

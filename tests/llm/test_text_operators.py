@@ -225,6 +225,15 @@ def test_main_text(spark):
     assert found == {1: "\n\n".join(["Title", *re.findall("<p>(Sen.*?)</p>", page)]), 2: "", 3: ""}
 
 
+def test_practice_words_come_from_all_parts_of_a_page(spark, monkeypatch):
+    page = "".join(f"<p>{part} {i} of a long page</p>" for part in ("start", "middle", "end") for i in range(1000))
+    monkeypatch.setattr(page_text, "train", lambda texts: texts)
+    texts = page_text.fit(spark.createDataFrame([(page,), (None,)], "html string"))
+    assert all(sum(t.startswith(part) for t in texts) > 100 for part in ("start", "middle", "end"))
+    assert sum(map(len, texts)) < 2 * page_text.PRACTICE_CHARS
+    assert page_text.fit(spark.createDataFrame([(None,)], "html string")) == []
+
+
 def test_revisits(spark):
     at = lambda day, hour=0: datetime.datetime(2024, 1, day, hour)
     url = "http://Example.org:80/a?b=2&a=1"
