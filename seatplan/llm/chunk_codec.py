@@ -7,10 +7,10 @@ wherever it recurs.
 
 A token can reach over a cut.  Both sides of a cut agree with the encoding of
 the whole text only from the nearest place where BPE always splits: a blank or
-line feed after a letter, digit or sign.  The text between the last such place
-before the cut and the first one after it is therefore encoded anew.  If a
-chunk has no such place, the stretch grows over the next chunks until both
-sides agree.  The result equals encoding each text whole.
+line feed after a letter, digit or sign.  Texts are therefore divided only at
+such places, one before and one after each cut, and the stretch between them is
+a piece of its own.  If a chunk has no such place, the stretch grows over the
+next chunks.  The result equals encoding each text whole.
 
 No step shuffles: sharing chunks between tasks would move every chunk's text
 and ids, which costs more than encoding them.
