@@ -169,13 +169,13 @@ def _length_class(word: Column) -> Column:
 def thresholds(judged: DataFrame) -> DataFrame:
     """Lowest ``step`` to accept as ``least``, for each length class ``band`` in which any is.
 
-    ``judged`` has one row per string, with ``band`` and the whole bits
-    ``step`` of its chance.  The expected number of ordinary strings that
+    ``judged`` has the strings ``found``, with ``band`` and the whole bits
+    ``step`` of their chance; a repeated string is one find.  The expected number of ordinary strings that
     reach a step is at most the count of all strings times 2^-step; it must
-    stay under ``FALSE_SHARE`` of those that do reach it.  All strings are
-    counted; the table of counts has at most ``len(LENGTHS) * (MOST_BITS + 1)`` rows.
+    stay under ``FALSE_SHARE`` of those that do reach it.  All different
+    strings are counted; the table of counts has at most ``len(LENGTHS) * (MOST_BITS + 1)`` rows.
     """
-    counts = judged.groupBy("band", "step").agg(F.count("*").alias("n"))
+    counts = judged.groupBy("band", "step").agg(F.count_distinct("found").alias("n"))
     band = Window.partitionBy("band")
     reach, total = F.sum("n").over(band.orderBy(F.desc("step"))), F.sum("n").over(band)
     return (

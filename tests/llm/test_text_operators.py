@@ -111,6 +111,11 @@ def test_names_in_code_are_no_secrets_and_keys_of_letters_are(spark):
         assert len(found) >= 0.9 * len(set(strings) - set(names))
 
 
+def test_a_repeated_string_is_one_find(spark):
+    rows = [(1, f"word{i}", 0) for i in range(1000)] + [(1, "odd", 12)] * 50
+    assert secret_scan.thresholds(spark.createDataFrame(rows, "band int, found string, step int")).collect() == []
+
+
 def test_similar_documents(docs, texts):
     found, expected = by_id(jaccard_join.link_similar(docs)), plain.jaccard_groups(texts)
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == expected
