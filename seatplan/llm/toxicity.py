@@ -27,6 +27,8 @@ FACTORS = 8
 STEM = 4
 #: From this score on, a text counts as toxic.
 THRESHOLD = 0.3
+#: Texts whose terms a task holds at a time.
+TEXTS_AT_ONCE = 200
 
 _BLANK = bytes(c if chr(c).isalnum() or c > 127 or c == 39 else 32 for c in range(256))
 
@@ -35,7 +37,7 @@ class _Hashes(dict):
     """Hash of each word, remembered for words seen before."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 300_000:
+        if len(self) > 50_000:
             self.clear()
         value = self[word] = zlib.crc32(word) >> (32 - HASH_BITS)
         return value
@@ -60,9 +62,12 @@ class FactorizationMachine:
     weight: np.ndarray
     vector: np.ndarray
 
-    def scores(self, documents: list[set[int]]) -> np.ndarray:
-        """Chance that each set of terms belongs to the toxic class."""
-        places = [[self.terms[t] for t in d & self.terms.keys()] for d in documents]
+    def places(self, document: set[int]) -> list[int]:
+        """Where the terms of a document that the machine knows stand in its tables."""
+        return [self.terms[t] for t in document & self.terms.keys()]
+
+    def scores(self, places: list[list[int]]) -> np.ndarray:
+        """Chance that each document, given by the places of its terms, belongs to the toxic class."""
         rows = np.repeat(np.arange(len(places)), [len(p) for p in places])
         flat = np.array([p for row in places for p in row], np.int64)
         return 1 / (1 + np.exp(-np.clip(_raw(self.bias, self.weight, self.vector, rows, flat, len(places))[0], -30, 30)))
@@ -145,7 +150,10 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     def terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = _Hashes()
         for b in batches:
-            yield pd.DataFrame({"toxic": b["_toxic"], "terms": [sorted(hashed_terms(t, hashes)) for t in b["_text"]]})
+            for start in range(0, len(b), TEXTS_AT_ONCE):
+                part = b.iloc[start : start + TEXTS_AT_ONCE]
+                found = [np.fromiter(hashed_terms(t, hashes), np.int32) for t in part["_text"]]
+                yield pd.DataFrame({"toxic": part["_toxic"].to_numpy(), "terms": [np.sort(f) for f in found]})
 
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("_text"))
     # the sample has a fixed size at most, so it can go to every task
@@ -166,6 +174,10 @@ def score(docs: DataFrame, model: FactorizationMachine, text_col: str = "text")
     def toxicity(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         hashes = _Hashes()
         for batch in texts:
-            yield pd.Series(sent.value.scores([hashed_terms(t, hashes) for t in batch]))
+            found = np.empty(len(batch))
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.iloc[start : start + TEXTS_AT_ONCE]
+                found[start : start + len(part)] = sent.value.scores([sent.value.places(hashed_terms(t, hashes)) for t in part])
+            yield pd.Series(found)
 
     return docs.withColumn("toxicity", toxicity(F.col(text_col).cast("string")))
