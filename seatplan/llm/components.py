@@ -34,7 +34,8 @@ def connected(links: DataFrame) -> DataFrame:
     while True:
         own, other = (tops.select(F.col("node").alias(end), F.col("top").alias(f"top_{end}")) for end in "ab")
         lower = both.join(own, "a").join(other, "b").groupBy(F.col("top_a").alias("top")).agg(F.min("top_b").alias("lower"))
-        lower = lower.where(F.col("lower") < F.col("top"))
+        # read from a table it has a shuffle of its own, so the join below can split the members of a large group
+        lower = _written(lower.where(F.col("lower") < F.col("top")))
         moved = _written(tops.join(lower, "top", "left").select("node", F.col("top").alias("was"), F.coalesce("lower", "top").alias("top")))
         further = moved.select(F.col("node").alias("top"), F.col("top").alias("further"))
         tops = _written(moved.join(further, "top").select("node", F.col("further").alias("top")))

@@ -118,7 +118,7 @@ def find_passages(
     """
     items = benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).cast("string").alias("text"))
     items = items.dropna().distinct()
-    size = items.agg(F.sum(F.size(F.split("text", " ")))).first()[0] or 0
+    size = items.agg(F.sum(F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")))).first()[0] or 0
     blocks = 1 + size // BLOCK_WORDS
     empty = [F.lit(0).cast("long").alias("n_words"), F.array().cast("array<int>").alias("hits"), F.array().cast("array<long>").alias("items")]
     found = docs.select(F.struct(*docs.columns).alias("doc"), F.col(text_col).cast("string").alias("text"), *empty)

@@ -53,8 +53,10 @@ def drop_repeated_lines(
     else:
         held = lines.select("_h1", "_h2", "_id").distinct().groupBy("_h1", "_h2")
         repeated = held.agg(F.min("_id").alias("_first"), F.count("_id").alias("_n")).where(F.col("_n") >= min_docs)
+    key = F.struct("_h1", "_h2").alias("_hashes")
     dropped = (
-        lines.join(repeated.select("_h1", "_h2", "_first"), ["_h1", "_h2"])
+        lines.select("_id", "_row", "_at", key)
+        .join(repeated.select(key, "_first"), "_hashes")
         .where(F.col("_id") > F.col("_first"))
         .groupBy("_id", "_row")
         .agg(F.collect_set("_at").alias("_drop"))
