@@ -12,9 +12,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatplan.llm import chunk_codec, decontamination, jaccard_join, line_dedup, page_text, secret_scan, sketches, token_counts, toxicity
+from seatplan.llm import (
+    chunk_codec, decontamination, filter_audit, jaccard_join, line_dedup, matrix_codec, page_text, resampling, secret_scan,
+    sketches, token_counts, toxicity,
+)
 
 VOCABULARY = "byte_bpe_50k.json"
+RANKS = "byte_bpe_50k.tiktoken"
 #: Longest text, in tokens, that a training window takes.
 TOKEN_LIMIT = 512
 
@@ -23,9 +27,9 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def tokenizer_path() -> str:
-    """The vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+def tokenizer_path(name: str = VOCABULARY) -> str:
+    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def sha(text: Column) -> Column:
@@ -121,3 +125,22 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = table(spark, data_dir, "pages")
     found = page_text.extract(pages.select("page_id", "url", "html"), page_text.fit(pages))
     return found.select("page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))
+
+
+def matrix_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document by the rank file and decode it again: token count and digests of ids and decoded bytes."""
+    encoded = matrix_codec.encode_texts(table(spark, data_dir, "documents"), tokenizer_path(RANKS))
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    digests = encoded.select(F.struct("doc_id", F.size("ids").cast("long").alias("n_tokens"), sha(ids).alias("ids_sha256")).alias("row"), "ids")
+    decoded = matrix_codec.decode_ids(digests, tokenizer_path(RANKS), id_col="row")
+    return decoded.select("row.*", sha(F.col("bytes")).alias("decoded_sha256"))
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order."""
+    return filter_audit.audit_orders(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def benchmark_like_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much they resemble the benchmark texts."""
+    return resampling.draw_like(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))

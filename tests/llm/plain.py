@@ -1,8 +1,11 @@
 """Plain one-machine versions of the text operators, to hold their results against."""
 
 import hashlib
+import itertools
+import math
 import re
-from collections import defaultdict
+import zlib
+from collections import Counter, defaultdict
 
 
 def sha(text):
@@ -97,3 +100,58 @@ def contamination(docs, items, width=10):
                     found |= items_there
         out[i] = (len(words), len(hit), found)
     return out
+
+
+def filter_orders(rows):
+    """[(id, text, part, good, toxic)] -> {(part, order, step): [kept, removed, redundant, unique, good, toxic, shapley]}"""
+    first, parts, out = {}, defaultdict(list), {}
+    for i, text, *_ in sorted(rows, key=lambda r: (r[0] is None, r[0])):
+        if i is not None:
+            first.setdefault(text or "", i)
+    for i, text, part, good, toxic in rows:
+        text = text or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        fails = {
+            "A": len(words) < 200,
+            "B": 100 * len(set(words)) < 50 * len(words),
+            "C": 100 * len(re.findall("[A-Z]", text)) > 2 * len(text),
+            "D": bool(re.search(r"[#$%&*|]", text)),
+            "E": i is not None and first[text] < i,
+        }
+        parts[part or ""].append(({k for k, v in fails.items() if v}, good == 1, toxic == 1))
+    for part, docs in parts.items():
+        removals = dict.fromkeys("ABCDE", 0)
+        for order in itertools.permutations("ABCDE"):
+            left = docs
+            for step, letter in enumerate(order):
+                gone, left = [d for d in left if letter in d[0]], [d for d in left if letter not in d[0]]
+                removals[letter] += len(gone)
+                out[part, "".join(order), step + 1] = [
+                    len(left), len(gone), sum(letter in d[0] for d in docs) - len(gone), sum(d[0] == {letter} for d in docs),
+                    sum(d[1] for d in gone), sum(d[2] for d in gone),
+                ]
+        for order in itertools.permutations("ABCDE"):
+            for step, letter in enumerate(order):
+                out[part, "".join(order), step + 1].append(removals[letter])
+    return out
+
+
+def drawn_like(docs, target, percent=25, least=20, seed=7):
+    """[(id, text)], [text] -> {(id, features, weight, score, rank)}"""
+
+    def buckets(text):
+        words = benchmark_words(text)
+        return [zlib.crc32(f.encode()) % 10_000 for f in words + [f"{a} {b}" for a, b in zip(words, words[1:])]]
+
+    s, t = Counter(b for _, x in docs for b in buckets(x)), Counter(b for x in target for b in buckets(x))
+    s_all, t_all = sum(s.values()) + 10_000, sum(t.values()) + 10_000
+    rows = []
+    for i, text in docs:
+        found = buckets(text)
+        weight = sum(math.floor(1000 * math.log((t[b] + 1) * s_all / ((s[b] + 1) * t_all))) for b in found) // max(1, len(found))
+        h = int(sha(f"{seed}:{'' if i is None else i}")[:8], 16)
+        score = weight + math.floor(-1000 * math.log(-math.log((h + 0.5) / 2**32)))
+        rows.append((i, len(found), weight, score, len(benchmark_words(text)) >= least))
+    order = sorted((r for r in rows if r[4]), key=lambda r: (-r[3], -1 if r[0] is None else r[0]))
+    drawn = len(order) * percent // 100
+    return Counter([(*r[:4], k + 1 if k < drawn else None) for k, r in enumerate(order)] + [(*r[:4], None) for r in rows if not r[4]])
