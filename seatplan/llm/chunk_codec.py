@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatplan.llm.vocabulary import Vocabulary, load
+from seatplan.llm.vocabulary import Codec, Vocabulary, load_codec
 
 #: A cut falls where this many low bits of the rolling hash are zero: every 1,024 bytes on average.
 CUT_BITS = 10
@@ -75,7 +75,7 @@ def pieces(data: np.ndarray, start: int, end: int, cuts: np.ndarray, places: np.
 class ChunkEncoder:
     """Encodes texts given as UTF-8, remembering the ids of the pieces it has seen."""
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Codec | Vocabulary):
         self.encode = vocabulary.fast.encode_to_numpy
         self.seen: dict[bytes, np.ndarray] = {}
         self.room = REMEMBERED_BYTES
@@ -133,7 +133,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(load(tokenizer_path))
+        encoder = ChunkEncoder(load_codec(tokenizer_path))
         for batch in batches:
             for part in _slices(batch, 1, SLICE_BYTES):
                 rows = encoder.texts(*_utf8(part.column(1)))
@@ -156,7 +156,7 @@ def decode_texts(encoded: DataFrame, tokenizer_path: str, id_col: str = "doc_id"
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = load(tokenizer_path).token_bytes.__getitem__
+        token = load_codec(tokenizer_path).token_bytes.__getitem__
         for batch in batches:
             texts = [b"".join(map(token, ids or ())).decode(errors="replace") for ids in map(_as_list, batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["_key", "text"])

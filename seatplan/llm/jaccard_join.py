@@ -125,10 +125,14 @@ def _profiles(texts: DataFrame) -> DataFrame:
                 names = [set_hash(s) for s in sets]
                 yield rows(part.column(0), np.array(names, np.int64), sizes, np.zeros(len(sets)))
                 seen.update(zip(names, sets))
-            values, counts = np.unique(np.concatenate(list(seen.values())), return_counts=True)
-            often = counts >= OFTEN
+            flat = np.concatenate(list(seen.values()))
+            del seen
+            flat.sort()
+            again = flat[1:][flat[1:] == flat[:-1]]  # once less often than in all sets, which spares counting the many that stand alone
+            values, counts = np.unique(again, return_counts=True)
+            often = counts + 1 >= OFTEN
             n = int(often.sum())
-            yield rows(pa.nulls(n, pa.int64()), values[often].view(np.int64), np.full(n, -1), counts[often])
+            yield rows(pa.nulls(n, pa.int64()), values[often].view(np.int64), np.full(n, -1), counts[often] + 1)
 
     return texts.mapInArrow(run, "id long, set long, size int, n long")
 

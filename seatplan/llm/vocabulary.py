@@ -9,6 +9,9 @@ from __future__ import annotations
 import functools
 import json
 import os
+from typing import NamedTuple
+
+import tiktoken
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -72,7 +75,6 @@ class Vocabulary:
         merge order and every such pre-token encodes alone; both are checked.
         """
         import regex
-        import tiktoken
 
         merges = self.library.to_str()
         order = [self.library.token_to_id("".join(m if isinstance(m, list) else m.split(" ")))
@@ -95,3 +97,17 @@ PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 @functools.lru_cache(maxsize=2)
 def load(path: str) -> Vocabulary:
     return Vocabulary(path)
+
+
+class Codec(NamedTuple):
+    """What encoding and decoding need of a vocabulary: the fast encoder and each id's bytes."""
+
+    fast: tiktoken.Encoding
+    token_bytes: list[bytes]
+
+
+@functools.lru_cache(maxsize=2)
+def load_codec(path: str) -> Codec:
+    """The codec alone, which takes a third of the memory of the whole vocabulary."""
+    vocabulary = Vocabulary(path)
+    return Codec(vocabulary.fast, vocabulary.token_bytes)
