@@ -34,8 +34,8 @@ plain aggregation over chunks.
    loss against the cell's best at ``p`` is at most ``L(p) - LB``, where
    ``LB`` is the value of the best feasible price plan; almost all options
    and cells drop out;
-3. an exact dynamic programme over money for the few cells left with more
-   than one option.
+3. the cells' remaining options are merged pair by pair into one cost/value
+   frontier, in rounds of Spark jobs (:mod:`seatplan.operators.frontiers`).
 
 The *bounded* mode stops after step 1 and reports the feasible plan with the
 proven bound ``L(p)``.
@@ -43,9 +43,9 @@ proven bound ``L(p)``.
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from decimal import Decimal
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -55,6 +55,7 @@ from pyspark.sql import types as T
 
 from ..sources.parameters import RunSettings
 from .classes import CELL
+from .frontiers import choose_within
 from .ordering import keep, materialize, number_within
 
 DEC = T.DecimalType(38, 0)
@@ -76,11 +77,18 @@ class AllocationModel:
     oversized_blocks: int
     short_cells: int
     enrolled_total: int
+    searches: dict[int, dict] = field(default_factory=dict)
 
     @property
     def class_penalty(self) -> int:
         return 5 * self.max_serie * max(self.applicants_total, 1) * self.settings.qtd_max_alunos
 
+    @cached_property
+    def unlimited(self) -> tuple[DataFrame, dict]:
+        """The best plan when money is no limit, and its totals."""
+        choices = keep(choices_at_price(self, 0.0))
+        return choices, _totals(choices)
+
     @property
     def structurally_feasible(self) -> bool:
         return self.oversized_blocks == 0 and self.short_cells == 0 and self.mandatory_cost is not None
@@ -346,40 +354,40 @@ def _finish(model: AllocationModel, budget: int, choices: DataFrame, status: str
 # --------------------------------------------------------------------------
 
 
-def _search_prices(model: AllocationModel, budget: int, grid: int = 100) -> dict:
-    """Narrow down the price where spending meets the budget until it is isolated; keep the best bound and plan seen.
+def search_prices(model: AllocationModel, budgets: list[int], grid: int = 100) -> None:
+    """For every budget, narrow down the price where spending meets it until it is isolated; keep the best bound and plan seen.
 
-    ``ends`` has the last prices whose plans cost too much and little enough:
-    between them only options that tie at the critical price change sides.
+    What the chunks choose at a price doesn't depend on the budget, so each
+    pass over them serves all budgets.  ``ends`` has the last prices whose plans
+    cost too much and little enough: between them only options that tie at the
+    critical price change sides.  Results go to ``model.searches``.
     """
-    cs = model.settings.custo_aluno
+    cs, ct, m = model.settings.custo_aluno, model.settings.class_cost, model.settings.qtd_max_alunos
     c0, v0 = model.mandatory_cost, model.mandatory_value
     top = model.chunks.agg(F.max(F.element_at("gains", 1)).alias("g")).first()["g"] or 0
-    ct, m = model.settings.class_cost, model.settings.qtd_max_alunos
     # above this price no applicant seat and no class is worth its money
     high = max(float(top) / cs if cs > 0 else 0.0, float(top) * m / ct if ct > 0 else 0.0) * 1.000001 + 1.0
-    low = 0.0
-    evaluated: list[dict] = []
-    while True:
-        prices = [low + (high - low) * i / (grid - 1) for i in range(grid)]
-        points = _price_pass(model, prices)
-        for p in points:
-            p["bound"] = p["price"] * (budget - c0) + v0 + p["contrib"]
-            p["total_spend"] = c0 + p["spend"]
-            p["total_value"] = v0 + p["value"]
-        evaluated.extend(points)
-        over = [p for p in points if p["total_spend"] > budget]
-        under = [p for p in points if p["total_spend"] <= budget]
-        if not over or not under:
-            break
-        low = max(p["price"] for p in over)
-        high = min(p["price"] for p in under if p["price"] >= low)
-        if high - low <= 1e-11 * high:
-            break
-    best_bound = min(evaluated, key=lambda p: p["bound"])
-    feasible = [p for p in evaluated if p["total_spend"] <= budget]
-    best_feasible = max(feasible, key=lambda p: p["total_value"]) if feasible else None
-    return {"bound": best_bound, "feasible": best_feasible, "ends": (low, high)}
+    ends = {b: (0.0, high) for b in budgets if b not in model.searches}
+    points: list[dict] = []
+    searching = set(ends)
+    while searching:
+        spans = {ends[b] for b in searching}
+        points += _price_pass(model, sorted({low + (high - low) * i / (grid - 1) for low, high in spans for i in range(grid)}))
+        for b in list(searching):
+            over = [p["price"] for p in points if c0 + p["spend"] > b]
+            under = [p["price"] for p in points if c0 + p["spend"] <= b]
+            if over and under:
+                low = max(over)
+                high = min([p for p in under if p >= low], default=low)
+                searching -= {b} if high - low <= 1e-11 * high or (low, high) == ends[b] else set()
+                ends[b] = low, high
+            else:
+                searching.remove(b)
+    for b in ends:
+        bound = lambda p: p["price"] * (b - c0) + v0 + p["contrib"]
+        lowest = min(points, key=bound)
+        values = [v0 + p["value"] for p in points if c0 + p["spend"] <= b]
+        model.searches[b] = {"price": lowest["price"], "bound": bound(lowest), "value": max(values, default=None), "ends": ends[b]}
 
 
 def _fill_ties(model: AllocationModel, budget: int, ends: tuple[float, float]) -> DataFrame:
@@ -493,127 +501,45 @@ def _surviving_options(
     return inner.unionByName(zero)
 
 
-# Largest (money steps x options) table the exact programme builds in one task.
-MAX_TABLE_STEPS = 20_000_000_000
-
-
-def knapsack_choices(options: dict, budget: int, unit: int) -> tuple[dict, int] | None:
-    """Exact multiple-choice knapsack: one option per group, total cost within ``budget``.
-
-    ``options`` maps a group to a list of ``(cost, value, tag)`` with integer
-    values; costs are multiples of ``unit``.  Returns ``({group: tag}, best
-    value)`` or None when even the cheapest options exceed the budget.  The
-    table is indexed by money spent above each group's cheapest option, so
-    its width is the smaller of the spare budget and the groups' cost spans.
-    """
-    groups = list(options)
-    unit = max(unit, 1)
-    base_cost = sum(min(o[0] for o in options[g]) for g in groups)
-    total_options = sum(len(options[g]) for g in groups)
-    base_value = 0
-    if base_cost > budget:
-        return None
-    room = (budget - base_cost) // unit
-    prepared = []
-    for g in groups:
-        cmin = min(o[0] for o in options[g])
-        vmin = min(o[1] for o in options[g])
-        base_value += vmin
-        prepared.append([((o[0] - cmin) // unit, o[1] - vmin) for o in options[g]])
-    width = int(min(room, sum(max(dc for dc, _ in p) for p in prepared))) + 1
-    span = sum(max(dv for _, dv in p) for p in prepared)
-    if width * total_options > MAX_TABLE_STEPS:
-        raise RuntimeError(
-            f"the exact budget programme needs {width} x {total_options} steps for {len(groups)} undecided cells; "
-            "use mode='bounded', which reports a plan with a proven gap to the optimum"
-        )
-    if span >= 2**61:
-        raise OverflowError("value range of the remaining cells exceeds 64-bit integers")
-    neg = np.iinfo(np.int64).min // 2
-    dp = np.zeros(width, dtype=np.int64)
-    picks = []
-    for p in prepared:
-        new = np.full(width, neg, dtype=np.int64)
-        pick = np.full(width, -1, dtype=np.int32)
-        for i, (dc, dv) in enumerate(p):
-            if dc >= width:
-                continue
-            cand = np.full(width, neg, dtype=np.int64)
-            cand[dc:] = np.where(dp[: width - dc] != neg, dp[: width - dc] + dv, neg)
-            better = cand > new
-            new = np.where(better, cand, new)
-            pick = np.where(better, i, pick)
-        dp = new
-        picks.append(pick)
-    best_w = int(np.argmax(dp))
-    best_value = int(dp[best_w]) + base_value
-    chosen = {}
-    w = best_w
-    for g, p, pick in zip(reversed(groups), reversed(prepared), reversed(picks)):
-        i = int(pick[w])
-        chosen[g] = options[g][i][2]
-        w -= p[i][0]
-    return chosen, best_value
+def binds(model: AllocationModel, budget: int) -> bool:
+    """Whether a plan exists within ``budget``, but not the one that ignores money."""
+    if not model.structurally_feasible or model.mandatory_cost > budget:
+        return False
+    return model.unlimited[1]["cost"] > budget
 
 
 def solve(model: AllocationModel, budget: int, mode: str = "exact") -> Allocation:
     """Best plan within ``budget``; ``mode`` is ``exact`` or ``bounded``."""
     if not model.structurally_feasible or model.mandatory_cost > budget:
         return _infeasible(model, budget)
-    slack = choices_at_price(model, 0.0)
-    slack = keep(slack)
-    t = _totals(slack)
+    slack, t = model.unlimited
     if t["cost"] <= budget:
         return Allocation("optimal", budget, slack, t["value"], model.scale, t["cost"], t["E"], t["n"], t["k"],
                           upper_bound=t["value"] / model.scale)
-    search = _search_prices(model, budget)
-    bound = search["bound"]
-    feasible = search["feasible"]
+    search_prices(model, [budget])
+    search = model.searches[budget]
     filled = _fill_ties(model, budget, search["ends"])
-    lower_value = max(_totals(filled)["value"], feasible["total_value"] if feasible else model.mandatory_value)
+    lower_value = max(_totals(filled)["value"], model.mandatory_value if search["value"] is None else search["value"])
     if mode == "bounded":
         choices = filled
-        result = _finish(model, budget, choices, "bounded", bound["bound"] / model.scale)
+        result = _finish(model, budget, choices, "bounded", search["bound"] / model.scale)
         if result.total_cost is not None and result.total_cost > budget:
             raise AssertionError("price plan exceeds the budget")
         gap = result.upper_bound - result.objective
         result.status = "optimal" if gap <= 1e-12 * max(1.0, abs(result.objective)) else "bounded"
         return result
 
-    # exact: reduce the options, then solve the remaining core exactly
-    allowed = (bound["bound"] - lower_value) * (1 + 1e-9) + 1e-6 * model.scale + 1.0
+    # exact: reduce the options, then merge what is left
+    allowed = (search["bound"] - lower_value) * (1 + 1e-9) + 1e-6 * model.scale + 1.0
     pinned: list[DataFrame] = []
-    options = keep(_surviving_options(model, bound["price"], allowed, pinned))
+    options = keep(_surviving_options(model, search["price"], allowed, pinned))
     pinned.append(options)
-    per_cell = options.groupBy(*CELL).agg(F.count(F.lit(1)).alias("choices"))
-    fixed = options.join(per_cell.where(F.col("choices") == 1), CELL, "left_semi")
-    core = options.join(per_cell.where(F.col("choices") > 1), CELL, "left_semi")
-    fixed_cost = int(fixed.agg(F.sum(F.col("cost").cast(DEC))).first()[0] or 0)
-    core_rows = core.collect()
-    groups: dict = {}
-    for r in core_rows:
-        groups.setdefault((r["escola_id"], r["serie_id"]), []).append(
-            (int(r["cost"]), int(r["value"]), (int(r["n"]), int(r["extra"])))
-        )
-    unit = math.gcd(model.settings.custo_aluno, model.settings.class_cost)
-    if groups:
-        solved = knapsack_choices(groups, budget - fixed_cost, unit)
-        if solved is None:
-            for frame in pinned:
-                frame.unpersist()
-            return _infeasible(model, budget)
-        picked, _ = solved
-        spark = model.cells.sparkSession
-        chosen_core = spark.createDataFrame(
-            [(g[0], g[1], tag[0], tag[1]) for g, tag in picked.items()],
-            "escola_id bigint, serie_id bigint, n bigint, extra bigint",
-        )
-        chosen = fixed.select(*CELL, "n", "extra").unionByName(chosen_core)
-    else:
-        chosen = fixed.select(*CELL, "n", "extra")
+    chosen = choose_within(options, CELL, budget, search["price"], allowed)
+    if chosen is None:
+        raise AssertionError("the plan that sets the bound isn't among the options")
     exact_gain = _exact_gain(model, chosen)
     choices = _cell_totals(model, exact_gain)
-    result = _finish(model, budget, choices, "optimal", bound["bound"] / model.scale)
+    result = _finish(model, budget, choices, "optimal", search["bound"] / model.scale)
     for frame in pinned:
         frame.unpersist()
     if result.total_cost > budget:

@@ -119,6 +119,12 @@ class PlanningRun:
             cache[key] = allocation.solve(self.model, key[0], mode)
         return cache[key]
 
+    def compare_budgets(self, budgets: list[int]) -> None:
+        """Search the prices of all binding budgets together, before :meth:`allocate` solves them one by one."""
+        binding = [b for b in budgets if allocation.binds(self.model, b)]
+        if binding:
+            allocation.search_prices(self.model, binding)
+
     @cached_property
     def plan(self) -> allocation.Allocation:
         return self.allocate()
