@@ -87,6 +87,25 @@ SCHEMAS: dict[str, T.StructType] = {
 INPUT_TABLES = tuple(SCHEMAS)
 
 
+def _columns(text: str) -> T.StructType:
+    return T.StructType([T.StructField(name, _KINDS[kind], True) for name, kind in (c.split() for c in text.split(", "))])
+
+
+_KINDS = {"bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(), "timestamp": T.TimestampNTZType()}
+
+#: What earlier runs published, and what happened since.  A planning run doesn't need these tables.
+HISTORY_SCHEMAS: dict[str, T.StructType] = {
+    "execucao": _columns("execucao_id bigint, publicada_em timestamp, completa int"),
+    "pub_turmas": _columns("turma_id bigint, escola_id bigint, serie_id bigint, nome string"),
+    "pub_alunos": _columns("linha_id bigint, execucao_id bigint, aluno_id bigint, turma_id bigint"),
+    "pub_formulario": _columns("linha_id bigint, execucao_id bigint, formulario_id bigint, turma_id bigint"),
+    "desistencia": _columns("desistencia_id bigint, aluno_id bigint, saiu_em timestamp"),
+    "historico_aluno": _columns(
+        "historico_id bigint, aluno_id bigint, ano bigint, escola_id bigint, serie_id bigint, reprova int, continua int"
+    ),
+}
+
+
 class SchemaMismatch(ValueError):
     """An input file lacks a column or stores it with another type."""
 
@@ -111,7 +130,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, check: bool = True
     :class:`SchemaMismatch`.
     """
     path = os.path.join(data_dir, f"{name}.parquet")
-    schema = SCHEMAS[name]
+    schema = SCHEMAS.get(name) or HISTORY_SCHEMAS[name]
     if check:
         _check_file_schema(spark.read.parquet(path).schema, schema, name)
     return spark.read.schema(schema).parquet(path)

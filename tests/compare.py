@@ -9,7 +9,9 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("aluno", "formulario_inscricao", "turma", "escola", "serie", "parametro", "regiao")
+from seatplan.sources.tables import HISTORY_SCHEMAS, SCHEMAS
+
+TABLES = tuple(SCHEMAS) + tuple(HISTORY_SCHEMAS)
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
