@@ -7,7 +7,7 @@ whole charity, then the overall rate (empirical Bayes with ``strength``
 pseudo-observations per level).  Every level is one aggregation over the
 roster, so hot schools cost one row per map task.
 
-The forecast per school and current grade adds the students who said they
+The forecast per school and next year's grade adds the students who said they
 continue to the estimated chances of those who did not answer.
 """
 
@@ -78,6 +78,8 @@ def continuation_chances(aluno: DataFrame, turma: DataFrame, escola: DataFrame,
     )
     return joined.select(
         "id", "escola_id", "serie_atual", "y",
+        # up one grade unless known to repeat the year
+        (F.col("serie_atual") + F.when(F.col("reprova_k") == 1, 0).otherwise(1)).alias("serie_id"),
         F.coalesce(F.col("p_school"), F.col("p_region"), F.col("p_grade"), F.lit(p0)).alias("chance"),
     )
 
@@ -102,14 +104,14 @@ def choose_strength(aluno: DataFrame, turma: DataFrame, escola: DataFrame, stren
 
 
 def continuation_forecast(aluno: DataFrame, turma: DataFrame, escola: DataFrame, strength: float | None = None) -> DataFrame:
-    """Per school and current grade: students, answers, estimated rate and expected continuing students.
+    """Per school and grade of next year: students headed there, answers, estimated rate and expected continuing students.
 
     ``strength`` defaults to the one chosen on held-out rows (:func:`choose_strength`).
     """
     if strength is None:
         strength = choose_strength(aluno, turma, escola)
     chances = continuation_chances(aluno, turma, escola, strength)
-    return chances.groupBy("escola_id", "serie_atual").agg(
+    return chances.groupBy("escola_id", "serie_id").agg(
         F.count(F.lit(1)).alias("alunos"),
         F.count("y").alias("com_resposta"),
         F.sum(F.coalesce(F.col("y"), F.lit(0.0))).cast("bigint").alias("continuam"),

@@ -147,6 +147,25 @@ def number_within(
     return result.drop(*helper)
 
 
+def running_max_before(
+    df: DataFrame, order_col: str, value_col: str, out_col: str, num_partitions: int | None = None, pinned: list[DataFrame] | None = None
+) -> DataFrame:
+    """Add ``out_col`` = largest ``value_col`` among rows with a smaller ``order_col``, whose values are unique.
+
+    Like :func:`number_within`: a range-partitioned sort, and one row per
+    partition that carries the maximum of the partitions before it.
+    """
+    ranged = df.repartitionByRange(_partitions(df, num_partitions), order_col).withColumn(_PID, F.spark_partition_id())
+    rows = keep(ranged)
+    if pinned is not None:
+        pinned.append(rows)
+    earlier = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy(_PID).agg(F.max(value_col).alias("_top")).select(_PID, F.max("_top").over(earlier).alias("_carry"))
+    before = Window.partitionBy(_PID).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    local = rows.withColumn("_local", F.max(value_col).over(before))
+    return local.join(carried, _PID).withColumn(out_col, F.greatest("_local", "_carry")).drop(_PID, "_local", "_carry")
+
+
 def dense_rank_time_desc(df: DataFrame, time_col: str, out_col: str) -> DataFrame:
     """Add ``out_col`` = dense rank of the second-precision timestamp ``time_col``, latest = 1; NULL stays NULL.
 

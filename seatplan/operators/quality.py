@@ -7,11 +7,12 @@ grow with the data (schools, classes) are left to the planner and AQE.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expressions import cpf_digits, next_grade_applicant, next_grade_enrolled, with_signup_time
 from ..sources.parameters import RunSettings
+from .ordering import materialize, running_max_before
 from .rosters import active_grades, lowest_id_per_person
 
 
@@ -254,32 +255,24 @@ def applicant_overlap(enrolled: DataFrame, applicants: DataFrame) -> DataFrame:
     return e.join(a, "cpf", "inner")
 
 
-def late_forms(formulario: DataFrame, threshold_seconds: int = 30 * 86400, bucket_ids: int = 4096) -> DataFrame:
+def late_forms(formulario: DataFrame, threshold_seconds: int = 30 * 86400) -> DataFrame:
     """Forms signed up well before forms with smaller ids (typed in late).
 
-    ``prior`` = latest sign-up time among forms with a smaller id.  Forms are
-    cut into blocks of ``bucket_ids`` consecutive ids (form ids are unique,
-    so a block never holds more forms than that): a running maximum inside
-    each block, plus the maximum of all earlier blocks from a table with one
-    row per block.
+    ``prior`` = latest sign-up time among forms with a smaller id.
     """
-    forms = with_signup_time(distinct_forms(formulario.select("id", "data_inscricao")), out="t").select(
-        "id", "t", F.floor(F.col("id") / F.lit(bucket_ids)).alias("_block")
-    ).where(F.col("t").isNotNull())
-    before = Window.partitionBy("_block").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
-    local = forms.withColumn("_local", F.max("t").over(before))
-    tops = forms.groupBy("_block").agg(F.max("t").alias("_top"))
-    # one row per block of ids
-    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = tops.select("_block", F.max("_top").over(earlier).alias("_carry"))
-    prior = local.join(carried, "_block", "left").withColumn("prior", F.greatest(F.col("_local"), F.col("_carry")))
+    forms = with_signup_time(distinct_forms(formulario.select("id", "data_inscricao")), out="t").select("id", "t")
+    pinned: list[DataFrame] = []
+    prior = running_max_before(forms.where(F.col("t").isNotNull()), "id", "t", "prior", pinned=pinned)
     gap = F.expr("timestampdiff(SECOND, t, prior)")
-    return prior.where(gap > threshold_seconds).select(
+    late = materialize(prior.where(gap > threshold_seconds).select(
         "id",
         F.col("t").alias("data_inscricao"),
         "prior",
         F.floor(gap / F.lit(86400)).cast("bigint").alias("dias_atraso"),
-    )
+    ))
+    for frame in pinned:
+        frame.unpersist()
+    return late
 
 
 def distinct_people_estimate(aluno: DataFrame, formulario: DataFrame, turma: DataFrame, escola: DataFrame, regiao: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import published
+from ..operators import keeping, published
 from ..operators.ordering import materialize, scratch_folder
 from ..sources.tables import read_table
 from .context import planning_run
@@ -87,3 +87,38 @@ def seat_history(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = read_table(spark, data_dir, "execucao").where(F.col("completa") == 1)
     history = published.seat_history(runs, _seats(spark, data_dir), read_table(spark, data_dir, "desistencia"))
     return history.select("origem", "id", "turma_id", "desde", "ate")
+
+
+REPLAN_ROW = "status string, objective double, mantidos bigint, mudaram bigint, entraram bigint, sairam bigint"
+
+
+def replan_keep_seats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The best plan for the published classes in which the most people keep the class they have; returns its figures.
+
+    Writes the plan, every seated person with their class, as table ``lugares``
+    under ``out_dir`` (default: a new folder under the checkpoint folder), and
+    nothing when no plan is possible.  Where the budget limits the plan, people
+    keep their classes within the number of admissions per school and grade
+    that the budget search settled on; another split of equal value is not tried.
+    """
+    classes = read_table(spark, data_dir, "pub_turmas").select("turma_id", "escola_id", "serie_id")
+    run = planning_run(spark, data_dir).with_classes(classes)
+    if run.packing.where(~F.col("cabe")).isEmpty() and run.plan.status != "infeasible":
+        before = materialize(_newest(spark, data_dir)[1])
+        unlimited = run.plan.value_scaled == run.model.unlimited[1]["value"]
+        money = run.settings.limite_custo - run.plan.total_cost if unlimited else -1
+        options = materialize(keeping.equal_choices(run.model, run.plan.choices, money))
+        m = run.settings.qtd_max_alunos
+        after = keeping.seats_keeping_most(options, run.blocks, run.enrolled, run.ranked, run.candidates, before, m)
+        target = out_dir or scratch_folder(spark, "replan")
+        publish(spark, target, {"lugares": after})
+        old, new = before.withColumnRenamed("turma_id", "_old"), read_published(spark, target, "lugares")
+        both = new.join(old, ["origem", "id"], "full")
+        same = F.col("turma_id") == F.col("_old")
+        here, there = F.col("turma_id").isNotNull(), F.col("_old").isNotNull()
+        counts = both.agg(*[F.count(F.when(c, 1)) for c in (same, ~same, here & ~there, there & ~here)]).first()
+        row = ("optimal", run.plan.objective, *counts)
+    else:
+        row = ("infeasible", *[None] * 5)
+    run.release()
+    return spark.createDataFrame([row], REPLAN_ROW)

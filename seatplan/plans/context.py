@@ -36,6 +36,14 @@ class PlanningRun:
             df.unpersist()
         self._kept.clear()
 
+    def with_classes(self, classes: DataFrame) -> PlanningRun:
+        """A run for the same people that may open only the given classes (``turma_id``, ``escola_id``, ``serie_id``)."""
+        other = PlanningRun(self.spark, inputs=self.inputs)
+        other.settings = self.settings
+        other.enrolled, other._applicants = self.enrolled, self._applicants
+        other.candidates = materialize(classes)
+        return other
+
     # -- rosters ---------------------------------------------------------
     @cached_property
     def enrolled(self) -> DataFrame:

@@ -324,7 +324,8 @@ def applicant_person_merge(spark: SparkSession, data_dir: str, table_dir: str |
 
 def _intake(spark: SparkSession, data_dir: str, out_dir: str | None, output: str) -> SignupIntake:
     run = planning_run(spark, data_dir)
-    target = out_dir or scratch_folder(spark, "signup-stream")
+    # each result has its own state and checkpoint, so jobs that share a folder all see every form
+    target = f"{out_dir or scratch_folder(spark, 'signup-stream')}/{output}"
     intake = SignupIntake(spark, target, run.inputs.serie, run.inputs.escola, run.settings, outputs=(output,))
     landing, glob = stream_table(spark, data_dir)
     intake.run(landing, glob)

@@ -29,19 +29,7 @@ def run_and_publish(
     run = run or planning_run(spark, data_dir)
     plan = run.plan
     if plan.status != "infeasible":
-        target = out_dir or scratch_folder(spark, "plan-results")
-        kpis = results.plan_kpis(run)
-        publish(
-            spark,
-            target,
-            {
-                "sol_alunos": results.placed_enrolled(run),
-                "sol_priorizacao_formulario": results.admitted_applicants(run),
-                "sol_turmas": results.opened_classes(run),
-                "indicadores": kpis,
-            },
-        )
-        kpis.createOrReplaceTempView("indicadores")
+        publish_plan(run, out_dir or scratch_folder(spark, "plan-results"))
     else:
         causes = reports.feasibility_report(run)
         causes.createOrReplaceTempView("causas")
@@ -54,19 +42,26 @@ _TABLES = {
     "sol_alunos": results.placed_enrolled,
     "sol_priorizacao_formulario": results.admitted_applicants,
     "sol_turmas": results.opened_classes,
+    "indicadores": results.plan_kpis,
 }
 
 
+def publish_plan(run: PlanningRun, target: str) -> None:
+    """Write all result tables as one complete run under ``target`` and register the view ``indicadores``."""
+    publish(run.spark, target, {name: rows(run) for name, rows in _TABLES.items()})
+    read_published(run.spark, target, "indicadores").createOrReplaceTempView("indicadores")
+
+
 def publish_table(run: PlanningRun, name: str, out_dir: str | None = None) -> DataFrame:
-    """Write one result table as a complete run of its own under ``out_dir`` and return it as written.
+    """Publish the plan under ``out_dir`` and return one of its tables as written.
 
-    An infeasible plan writes nothing and gives an empty table.
+    All tables are written, so that readers of the folder find every table and
+    all of the same plan.  An infeasible plan writes nothing and gives an empty table.
     """
-    rows = _TABLES[name](run)
     if run.plan.status == "infeasible":
-        return rows
+        return _TABLES[name](run)
     target = out_dir or scratch_folder(run.spark, name)
-    publish(run.spark, target, {name: rows})
+    publish_plan(run, target)
     return read_published(run.spark, target, name)
 
 

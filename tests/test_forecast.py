@@ -43,3 +43,13 @@ def test_forecast_totals(spark, data_root):
     for r in out:
         assert r["continuam"] <= r["previsao"] + 1e-9 <= r["alunos"] + 1e-6
         assert 0.0 <= r["taxa_estimada"] <= 1.0
+
+
+def test_demand_is_counted_in_next_years_grade(spark):
+    # made-up students: one promoted, one repeating, one whose result isn't known
+    rows = [(1, 10, 0, 1), (2, 10, 1, 1), (3, 10, None, 1)]
+    aluno = spark.createDataFrame(rows, "id bigint, turma_id bigint, reprova int, continua int")
+    turma = spark.createDataFrame([(10, 1, 5)], "turma_id bigint, escola_id bigint, serie_id bigint")
+    escola = spark.createDataFrame([(1, 1)], "escola_id bigint, regiao_id bigint")
+    found = continuation_forecast(aluno, turma, escola, 10.0).collect()
+    assert {r["serie_id"]: r["continuam"] for r in found} == {5: 1, 6: 2}
