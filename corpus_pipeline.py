@@ -5,6 +5,11 @@ the folder with the tables ``labels`` and ``benchmark``; it returns documents
 again, with the same columns.  The last one returns token ids.  ``run`` writes
 every stage's result as Parquet before the next one reads it, so a lost
 executor never sets the work back by more than a stage.
+
+Null texts count as empty and stay; so do rows with a null id, which no stage
+compares with others.  Rows that repeat an id are judged each by its own text,
+but go together if one of them is a near copy.  Of equal documents, the one with the smallest id stays.  An empty table gives an
+empty result.
 """
 
 from __future__ import annotations
@@ -42,8 +47,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut benchmark passages out of the texts."""
-    found = decontamination.find_passages(docs, table(spark, data_dir, "benchmark"))
-    return _counted(decontamination.remove_passages(found), docs.columns)
+    return _counted(decontamination.remove_passages(docs, table(spark, data_dir, "benchmark")), docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -102,7 +101,7 @@ def _shards(texts: list[str | None]) -> Iterator[slice]:
 
 
 def find_passages(
-    docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text"
+    docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", cut: bool = False
 ) -> DataFrame:
     """Find phrases of benchmark texts in every whole text.
 
@@ -114,7 +113,8 @@ def find_passages(
 
     Null and empty texts have no words, on either side; benchmark rows without
     an id are passed over.  The benchmark is taken in blocks of about
-    ``BLOCK_WORDS`` words, each searched in all documents.
+    ``BLOCK_WORDS`` words, each searched in all documents.  With ``cut``, a
+    column ``text`` has the text without the found passages.
     """
     items = benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).cast("string").alias("text"))
     items = items.dropna().distinct()
@@ -125,11 +125,11 @@ def find_passages(
     schema = StructType([StructField(f.name, f.dataType) for f in found.schema])
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toPandas()
-        found = found.mapInArrow(_finder(docs.sparkSession.sparkContext.broadcast((part["id"].tolist(), part["text"].tolist()))), schema)
-    return found.drop("text")
+        found = found.mapInArrow(_finder(docs.sparkSession.sparkContext.broadcast((part["id"].tolist(), part["text"].tolist())), cut and block == blocks - 1), schema)
+    return found if cut else found.drop("text")
 
 
-def _finder(sent):
+def _finder(sent, cut: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         phrases = Phrases(*sent.value)
         for batch in batches:
@@ -138,10 +138,11 @@ def _finder(sent):
                 words = [words_of(t) for t in texts[rows]]
                 both = [(merge_spans(h + hits), sorted({*i, *items})) for (h, i), (hits, items) in zip(known[rows], phrases.find(words))]
                 part = batch.slice(rows.start, rows.stop - rows.start)
+                left = [cut_words(t, h) if h else t for t, (h, _) in zip(texts[rows], both)] if cut else None
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0),
-                        part.column(1),
+                        pa.array(left, part.column(1).type) if cut else part.column(1),
                         pa.array(map(len, words), pa.int64()),
                         pa.array([h for h, _ in both], pa.list_(pa.int32())),
                         pa.array([i for _, i in both], pa.list_(pa.int64())),
@@ -162,13 +163,10 @@ def cut_words(text: str, hits: list[int]) -> str:
     return "".join([*kept, text[at:]])
 
 
-def remove_passages(found: DataFrame, text_col: str = "text") -> DataFrame:
-    """The documents of :func:`find_passages` with the found passages cut out of their texts."""
+def remove_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+    """The documents with the passages that :func:`find_passages` finds cut out of their texts.
 
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, hits: pd.Series) -> pd.Series:
-        return pd.Series([t if h is None or not len(h) else cut_words(t, list(h)) for t, h in zip(texts, hits)])
-
-    text = F.col("doc")[text_col]
-    columns = found.schema["doc"].dataType.names
-    return found.select(*[(cut(text, "hits") if c == text_col else F.col("doc")[c]).alias(c) for c in columns])
+    Texts are cut where they are searched, so a task needs one Python process.
+    """
+    found = find_passages(docs, benchmark, text_col, cut=True)
+    return found.select(*[F.col("text" if c == text_col else f"doc.`{c}`").alias(c) for c in docs.columns])

@@ -108,6 +108,6 @@ class Codec(NamedTuple):
 
 @functools.lru_cache(maxsize=2)
 def load_codec(path: str) -> Codec:
-    """The codec alone, which takes a third of the memory of the whole vocabulary."""
+    """The codec alone, which takes about half the memory of the whole vocabulary."""
     vocabulary = Vocabulary(path)
     return Codec(vocabulary.fast, vocabulary.token_bytes)

@@ -141,7 +141,7 @@ def test_benchmark_passages(spark, docs, texts):
         spans = r["hits"]
         n = sum(b - a for a, b in zip(spans[::2], spans[1::2]))
         assert (r["n_words"], n, set(r["items"])) == expected[r["doc"]["doc_id"]]
-    left = by_id(decontamination.remove_passages(found))
+    left = by_id(decontamination.remove_passages(docs, benchmark))
     assert left[9]["text"] == "one " and left[1]["text"].split()[19:21] == ["word19", "word45"] and left[4]["text"] == texts[4]
 
 
