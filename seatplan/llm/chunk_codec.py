@@ -2,15 +2,17 @@
 
 A rolling hash over the last 32 bytes cuts every text where its own content
 says so, so a passage that many documents share is cut at the same places in
-each of them.  A chunk is encoded once per task and its ids are used again
-wherever it recurs.
-
-A token can reach over a cut.  Both sides of a cut agree with the encoding of
-the whole text only from the nearest place where BPE always splits: a blank or
-line feed after a letter, digit or sign.  Texts are therefore divided only at
-such places, one before and one after each cut, and the stretch between them is
-a piece of its own.  If a chunk has no such place, the stretch grows over the
-next chunks.  The result equals encoding each text whole.
+each of them.  A chunk is encoded once per task, just as it was cut, and its
+ids are used again wherever it recurs.
+
+A token can reach over a cut, and a chunk's first and last ids may be those of
+half a word.  Each join is therefore repaired: the text around the cut is
+encoded again, and its ids must agree with the chunk's own over one whole
+stretch on either side.  Stretches are bounded by places where BPE always
+splits, a blank or line feed after a letter, digit or sign, so agreement there
+holds for the rest of the chunk.  Where the ids disagree, or a chunk has no
+such place, the repair takes in more text.  The result equals encoding each
+text whole.
 
 No step shuffles: sharing chunks between tasks would move every chunk's text
 and ids, which costs more than encoding them.
@@ -18,7 +20,9 @@ and ids, which costs more than encoding them.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +43,7 @@ _GEAR = ((np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >>
 
 
 def content_cuts(data: np.ndarray) -> np.ndarray:
-    """Positions at which the hash of the 32 bytes before them asks for a cut."""
+    """Positions, each the start of a character, at which the hash of the 32 bytes before asks for a cut."""
     found = []
     for start in range(0, len(data), SLICE_BYTES):
         first = max(0, start - 31)
@@ -48,7 +52,11 @@ def content_cuts(data: np.ndarray) -> np.ndarray:
             h[shift:] = h[shift:] + (h[:-shift] << np.uint32(shift))
         cuts = np.flatnonzero(h[start - first :] >> np.uint32(32 - CUT_BITS) == 0)
         found.append(cuts + start + 1)
-    return np.concatenate(found) if found else np.empty(0, np.int64)
+    cuts = np.concatenate(found) if found else np.empty(0, np.int64)
+    for _ in range(3):  # never inside a character
+        cuts = cuts[cuts < len(data)]
+        cuts = cuts + (data[cuts] & 0xC0 == 0x80)
+    return np.unique(cuts)
 
 
 def agreeing_places(data: np.ndarray) -> np.ndarray:
@@ -60,44 +68,103 @@ def agreeing_places(data: np.ndarray) -> np.ndarray:
     return np.flatnonzero(solid & ((here == 32) | (here == 10))) + 1
 
 
-def pieces(data: np.ndarray, start: int, end: int, cuts: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Bounds of the pieces of one text: chunk bodies and the stretches around the cuts between them."""
-    cuts = cuts[np.searchsorted(cuts, start, "right") : np.searchsorted(cuts, end, "left")]
-    inner = places[np.searchsorted(places, start, "right") : np.searchsorted(places, end, "left")]
-    if not len(cuts) or not len(inner):
-        return np.array([start, end])
-    at = np.searchsorted(inner, cuts, "left")
-    left = inner[np.maximum(at - 1, 0)][at > 0]
-    right = inner[np.minimum(at + 1, len(inner) - 1)][at + 1 < len(inner)]
-    return np.unique(np.concatenate([[start], left, right, [end]]))
+class Encoded(NamedTuple):
+    """Ids of a stretch of text, and how many of its bytes are done after each."""
+
+    ids: np.ndarray
+    ends: np.ndarray
+
+    def tokens_before(self, size: int) -> int:
+        """How many tokens the first ``size`` bytes have; -1 if a token reaches over that point."""
+        if not size:
+            return 0
+        k = bisect_left(self.ends, size)
+        return k + 1 if k < len(self.ends) and self.ends[k] == size else -1
+
+    def between(self, low: int, high: int) -> np.ndarray | None:
+        """Ids of the bytes from low to high; None if a token reaches over either."""
+        first, last = self.tokens_before(low), self.tokens_before(high)
+        return None if first < 0 or last < 0 else self.ids[first:last]
+
+
+def agree(a: Encoded, a_start: int, b: Encoded, b_start: int, low: int, high: int) -> bool:
+    """Whether two encodings, which start at different places of a text, have the same tokens from low to high."""
+    one = a.between(low - a_start, high - a_start)
+    other = None if one is None else b.between(low - b_start, high - b_start)
+    return other is not None and one.tobytes() == other.tobytes()
 
 
 class ChunkEncoder:
-    """Encodes texts given as UTF-8, remembering the ids of the pieces it has seen."""
+    """Encodes texts given as UTF-8, remembering the ids of the chunks it has seen."""
 
     def __init__(self, vocabulary: Codec | Vocabulary):
-        self.encode = vocabulary.fast.encode_to_numpy
-        self.seen: dict[bytes, np.ndarray] = {}
+        self.fast = vocabulary.fast
+        self.sizes = np.array([len(raw) for raw in vocabulary.token_bytes], np.int32)
+        #: A special string may hold a blank, so a chunk is believed only where it goes on for the longest one's length.
+        self.margin = max([1, *(len(s.encode()) for s in self.fast.special_tokens_set)])
+        self.seen: dict[bytes, Encoded] = {}
         self.room = REMEMBERED_BYTES
 
-    def piece(self, raw: bytes) -> np.ndarray:
-        ids = self.seen.get(raw)
-        if ids is None:
-            ids = self.encode(raw.decode(), allowed_special="all").astype(np.int32)
-            self.room -= len(raw) + ids.nbytes + 200
+    def encode(self, raw: bytes) -> Encoded:
+        ids = self.fast.encode_to_numpy(raw.decode(), allowed_special="all").astype(np.int32)
+        return Encoded(ids, self.sizes[ids].cumsum(dtype=np.int32))
+
+    def chunk(self, raw: bytes) -> Encoded:
+        found = self.seen.get(raw)
+        if found is None:
+            found = self.encode(raw)
+            self.room -= len(raw) + found.ids.nbytes + found.ends.nbytes + 400
             if self.room < 0:
                 self.seen, self.room = {}, REMEMBERED_BYTES
-            self.seen[raw] = ids
-        return ids
+            self.seen[raw] = found
+        return found
+
+    def text(self, data: bytes, start: int, end: int, cuts: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
+        """Ids of data[start:end] in parts: chunks cut at ``cuts``, with every join between them repaired.
+
+        ``places`` are the agreeing places inside the text.
+        """
+        bounds = [start, *cuts.tolist(), end]
+        chunks = [self.chunk(data[a:b]) for a, b in zip(bounds, bounds[1:])]
+        if len(chunks) == 1:
+            return [chunks[0].ids]
+        before = np.minimum(places.searchsorted(cuts, "right") - 2, places.searchsorted(cuts - self.margin, "right") - 1)
+        after = (places.searchsorted(cuts, "left") + 1).tolist()
+        out, done, join = [], start, 0
+        while join < len(cuts):
+            last, left, right, step = join, int(before[join]), after[join], 1
+            while True:
+                low = max(done, int(places[left])) if left >= 0 else done
+                while last + 1 < len(cuts) and (
+                    right >= len(places) or places[right] + self.margin > bounds[last + 2]
+                ):
+                    last += 1  # that chunk is too short to agree on anything: repair both its joins at once
+                    right = after[last]
+                high = int(places[right]) if right < len(places) else end
+                new = self.encode(data[low:high])
+                left_fits = low == done or agree(new, low, chunks[join], bounds[join], low, int(places[left + 1]))
+                right_fits = high == end or agree(
+                    new, low, chunks[last + 1], bounds[last + 1], int(places[right - 1]), high
+                )
+                if left_fits and right_fits:
+                    break
+                left, right, step = left - step * (not left_fits), right + step * (not right_fits), 2 * step
+            if low > done:
+                out.append(chunks[join].between(done - bounds[join], low - bounds[join]))
+            out.append(new.ids)
+            done, join = high, last + 1
+        if done < end:
+            out.append(chunks[-1].between(done - bounds[-2], end - bounds[-2]))
+        return out
 
     def texts(self, data: bytes, offsets: np.ndarray) -> list[list[np.ndarray]]:
-        """For each text, data[offsets[i]:offsets[i + 1]], the ids of its pieces in order."""
+        """For each text, data[offsets[i]:offsets[i + 1]], its ids in parts."""
         array = np.frombuffer(data, np.uint8)
         cuts, places = content_cuts(array), agreeing_places(array)
         out = []
         for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-            bounds = pieces(array, start, end, cuts, places).tolist() if end > start else []
-            out.append([self.piece(data[a:b]) for a, b in zip(bounds, bounds[1:])])
+            inner = [x[np.searchsorted(x, start, "right") : np.searchsorted(x, end, "left")] for x in (cuts, places)]
+            out.append(self.text(data, start, end, *inner) if end > start else [])
         return out
 
 

@@ -40,6 +40,30 @@ def test_chunks_without_blanks_grow_together(tokenizer):
         assert found.tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_joins_inside_words_and_special_strings_are_repaired(tokenizer, tmp_path):
+    path, library = tokenizer
+    from tokenizers import AddedToken, Tokenizer
+
+    from seatplan.llm.vocabulary import load
+
+    changed = Tokenizer.from_file(path)
+    changed.add_special_tokens([AddedToken("<one two>", normalized=False, special=True)])
+    changed.save(str(tmp_path / "vocabulary.json"))
+    rng = np.random.default_rng(3)
+    words = ["several", " words", "\n", "<one two>", " <one two>", "<one", " two>", "é", "東京", " 12", "  ", "'s"]
+    text = "".join(rng.choice(words, 2_000))
+    raw = text.encode()
+    starts = [i for i, b in enumerate(raw) if b & 0xC0 != 0x80]
+    for name, expected in ((path, library), (str(tmp_path / "vocabulary.json"), changed)):
+        encoder = chunk_codec.ChunkEncoder(load(name))
+        ids = expected.encode(text, add_special_tokens=False).ids
+        places = chunk_codec.agreeing_places(np.frombuffer(raw, np.uint8))
+        for count in (1, 20, 300, len(starts) - 1):
+            cuts = np.sort(rng.choice(starts[1:], count, replace=False))
+            parts = encoder.text(raw, 0, len(raw), cuts, places)
+            assert np.concatenate(parts).tolist() == ids
+
+
 def test_token_counts_equal_the_library(docs, texts, tokenizer):
     path, library = tokenizer
     counts = by_id(token_counts.count_tokens(docs, path))
