@@ -1,11 +1,14 @@
 """A bidirectional LSTM that tells a page's main text from everything around it.
 
 It reads a page as the sequence of its text blocks, each given by the names on
-its tag path, its hashed words, its length and its share of links, and so
-judges a block by the whole page before and after it.
+its tag path, its hashed words, its length, its share of links and where it
+stands to the part of the page that holds most text, and so judges a block by
+the whole page before and after it.
 
 The network is trained on practice pages put together here, so that the right
-label of every block is known; their words come from the pages at hand.
+label of every block is known; their words come from the pages at hand.  Many
+practice pages have made-up class names or none, so that it learns to go by the
+page's build where it doesn't know the names.
 """
 
 from __future__ import annotations
@@ -18,11 +21,13 @@ import numpy as np
 from seatplan.llm.page_blocks import Block
 
 PATH_SIZE, WORD_SIZE, HIDDEN = 96, 32, 16
-INPUT = PATH_SIZE + WORD_SIZE + 3
+INPUT = PATH_SIZE + WORD_SIZE + 6
+#: Elements that divide a page into parts.
+PARTS = frozenset("html body main article section div center".split())
 
 #: Usual tag paths of main text, and of what surrounds it: (container, inner elements).
 MAIN = ("article", "main", "div .content", "div .article", "div .post", "section .entry", "div .story", "main article", "article div .body", "div .text", "div")
-MAIN_INNER = ("h1", "h2", "p", "p", "p", "p", "p b", "p", "ul li", "blockquote", "blockquote p", "pre", "table tr td", "p em", "")
+MAIN_INNER = ("h1", "h2", "p", "p", "p", "p", "p b", "p", "ul li", "blockquote", "blockquote p", "pre", "table tr td", "p em", "ul li a", "")
 BEFORE = (
     ("nav", "ul li a"), ("nav", "a"), ("header", "p"), ("header", "h1 a"), ("header nav", "ul li a"), ("div .menu", "ul li a"),
     ("div .navigation", "a"), ("div .header", "div"), ("div .cookie .notice", "p"), ("div .banner", "p"), ("div .ad", ""),
@@ -32,13 +37,54 @@ INSIDE = (("aside", "p"), ("div .ad", ""), ("div .ads", "p"), ("form .newsletter
 AFTER = (
     ("footer", ""), ("footer", "p"), ("footer", "ul li a"), ("div .footer", "p"), ("aside .sidebar", "ul li a"), ("aside", "p"),
     ("div .sidebar", "p"), ("section .comments", "p"), ("div .comments", "div .comment p"), ("ol .comment .list", "li p"),
-    ("div .related", "a"), ("form", "label"), ("form", "button"), ("div .ad", ""), ("div .cookie .consent", "p"), ("section .reviews", "article .comment p"),
+    ("div .related", "a"), ("div .tags", "a"), ("div .categories", "a"), ("div .pages", "a"), ("form", "label"), ("form", "button"), ("div .ad", ""), ("div .cookie .consent", "p"), ("section .reviews", "article .comment p"),
 )
 
 
+def standing(blocks: list[Block]) -> np.ndarray:
+    """How each block stands to the page's heaviest part, found by going down while one part holds most unlinked text.
+
+    Three columns: whether the block lies in that part; the share of the
+    page's text in the branch that leads to the block where it parts from the
+    way down; and how far up that is.
+    """
+    nodes: dict[tuple[int, tuple[str, ...]], int] = {}
+    weight, parent, ways = [0.0], [0], []
+    for b in blocks:
+        node, way, at = 0, [0], 0
+        while at < len(b.path) and b.path[at] in PARTS:
+            end = at + 1
+            while end < len(b.path) and b.path[end][0] == ".":
+                end += 1
+            key = node, b.path[at:end]
+            if key not in nodes:
+                nodes[key] = len(weight)
+                weight.append(0.0)
+                parent.append(node)
+            node, at = nodes[key], end
+            way.append(node)
+        ways.append(way)
+        for n in way:
+            weight[n] += len(b.text) * (1 - b.linked)
+    heaviest: dict[int, int] = {}
+    for n in range(1, len(weight)):
+        if weight[n] > weight[heaviest.get(parent[n], n)] or parent[n] not in heaviest:
+            heaviest[parent[n]] = n
+    down = [0]
+    while (n := heaviest.get(down[-1])) is not None and weight[n] > 0.5 * weight[down[-1]]:
+        down.append(n)
+    out = np.zeros((len(blocks), 3), np.float32)
+    for row, way in zip(out, ways):
+        shared = next((k for k, (a, b) in enumerate(zip(way, down)) if a != b), min(len(way), len(down)))
+        branch = way[min(shared, len(way) - 1)]
+        row[:] = shared == len(down), weight[branch] / max(1.0, weight[0]), min(1.0, (len(down) - shared) / 4)
+    return out
+
+
 def inputs(blocks: list[Block]) -> np.ndarray:
     """One row of features per block."""
     x = np.zeros((len(blocks), INPUT), np.float32)
+    x[:, -6:-3] = 2 * standing(blocks)
     for row, b in zip(x, blocks):
         for name in b.path:
             row[zlib.crc32(name.encode()) % PATH_SIZE] = 1
@@ -55,11 +101,21 @@ def practice_page(texts: list[str], rng: np.random.Generator) -> tuple[list[Bloc
     blocks: list[Block] = []
     labels: list[int] = []
     pick = lambda options: options[rng.integers(len(options))]
+    made_up = lambda: "." + "".join(chr(97 + k) for k in rng.integers(0, 26, 6))
+
+    def renamed(part: str, share: float) -> str:
+        """The element under names that say nothing, for this share of elements."""
+        if rng.random() >= share:
+            return part
+        tags = [n for n in part.split() if n[0] != "."]
+        return " ".join([*tags, *(made_up() for _ in range(rng.integers(0 if tags != ["div"] else 1, 3)))])
 
     def add(outer: str, inner: str, main: int, short: bool) -> None:
         text = pick(texts)
         if short or "a" in inner.split():
             text = " ".join(text.split()[: rng.integers(1, 12)])
+        elif not main and rng.random() < 0.7:  # what surrounds a text is mostly shorter than it
+            text = " ".join(text.split()[: rng.integers(5, 50)])
         path = ("html", "body", *outer.split(), *inner.split())
         blocks.append(Block(path, text, 1.0 if "a" in inner.split() else 0.0))
         labels.append(main)
@@ -67,12 +123,14 @@ def practice_page(texts: list[str], rng: np.random.Generator) -> tuple[list[Bloc
     def around(kinds: tuple, most: int) -> None:
         for _ in range(rng.integers(0, most + 1)):
             outer, inner = pick(kinds)
-            for _ in range(rng.integers(1, 8)):
-                add(outer, inner, 0, rng.random() < 0.5)
+            hidden = renamed(outer, 0.5 if outer.startswith("div") else 0)
+            for _ in range(rng.integers(1, 8 if hidden == outer else 4)):
+                add(f"{wrapper} {hidden}" if inside else hidden, inner, 0, rng.random() < 0.5)
 
     wrapper = pick(("", "", "", "div .page", "div .wrapper .container", "div"))
+    inside = rng.random() < 0.5
     around(BEFORE, 4)
-    outer = f"{wrapper} {pick(MAIN)}"
+    outer = f"{wrapper} {renamed(pick(MAIN), 0.4)}"
     for k in range(rng.integers(1, 25)):
         if k and rng.random() < 0.04:
             aside, inner = pick(INSIDE)
@@ -165,7 +223,7 @@ def fill_up(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return x, real
 
 
-def train(texts: list[str], pages: int = 1_500, epochs: int = 6, batch: int = 50, seed: int = 7) -> Labeller:
+def train(texts: list[str], pages: int = 3_000, epochs: int = 6, batch: int = 50, seed: int = 7) -> Labeller:
     """Train on practice pages with words from ``texts``."""
     rng = np.random.default_rng(seed)
     texts = [t for t in texts if t] or ["text"]

@@ -246,6 +246,13 @@ def test_labeller_slopes_and_held_out_pages():
         assert (losses[0] - losses[1]) / 2e-2 == pytest.approx(float(slopes[k][at]), rel=0.1, abs=2e-3)
 
 
+@pytest.fixture(scope="module")
+def labeller():
+    rng = np.random.default_rng(11)
+    words = "some words for the pages here, and others that follow. They end".split()
+    return block_labeller.train([" ".join(rng.choice(words, rng.integers(1, 120))) for _ in range(2_000)])
+
+
 def test_main_text(spark):
     body = "".join(f"<p>Sentence number {i} of the story.</p>" for i in range(6))
     page = f"<body><nav><ul><li><a href=/>Home</a></li></ul></nav><article><h1>Title</h1>{body}</article><section class=comments><p>Nice!</p></section></body>"
@@ -254,6 +261,22 @@ def test_main_text(spark):
     assert found == {1: "\n\n".join(["Title", *re.findall("<p>(Sen.*?)</p>", page)]), 2: "", 3: ""}
 
 
+@pytest.mark.parametrize("before, inside, after", [
+    ("", "<div id=mw-content-text>{}</div>", "<div id=catlinks><a href=/c>Categories</a></div>"),
+    ("", "<article>{}</article>", "<div id=disqus_thread><p>I liked this one a lot.</p><p>Me too, thanks for it.</p></div>"),
+    ("<div class=gdpr><p>We store small files on your device to make this site work.</p></div>", "<article>{}</article>",
+     "<div class=widget><p>Get our letter every week.</p></div>"),
+    ("", "<article>{}<ul><li><a href=/1>The first bridge</a></li><li><a href=/2>The second one</a></li></ul></article>", ""),
+])
+def test_main_text_of_layouts_with_unknown_names(labeller, before, inside, after):
+    sentence = "The council met on Tuesday and agreed to repair the old bridge before the winter. "
+    nav = "<nav><ul><li><a href=/>Home</a></li><li><a href=/n>News</a></li></ul></nav>"
+    main = inside.format("<h1>Bridge</h1>" + "".join(f"<p>{sentence * k}</p>" for k in (3, 2, 4)))
+    page = f"<body>{before}{nav}{main}{after}<footer>About us</footer></body>"
+    expected = page_text.BETWEEN.join(b.text for b in page_blocks.page_blocks(main))
+    assert page_text.main_text([page], labeller) == [expected]
+
+
 def test_practice_words_come_from_all_parts_of_a_page(spark, monkeypatch):
     page = "".join(f"<p>{part} {i} of a long page</p>" for part in ("start", "middle", "end") for i in range(1000))
     monkeypatch.setattr(page_text, "train", lambda texts: texts)
