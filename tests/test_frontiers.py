@@ -42,3 +42,24 @@ def test_sums_are_formed_in_parts(monkeypatch):
     parts = frontiers.merge_points(left, right, 1.2)
     assert [x.tolist() for x in whole[:2]] == [x.tolist() for x in parts[:2]]
     assert (whole[0] == left[0][whole[3]] + right[0][whole[4]]).all()
+
+
+def test_groups_without_a_choice_are_not_merged(spark, monkeypatch):
+    monkeypatch.setattr(frontiers, "FAN", 3)
+    rows = [(g, 5, 100) for g in range(30)] + [(1, 4, 98), (2, 4, 97), (3, 4, 10)]
+    options = spark.createDataFrame(rows, "a long, cost long, value long")
+    stored = []
+    store = frontiers.store
+    monkeypatch.setattr(frontiers, "store", lambda df: stored.append(df.columns) or store(df))
+    chosen = frontiers.choose_within(options, ["a"], 149, 1.0, 64.0)
+    found = chosen.collect()
+    assert len(found) == 30 and sum(r["cost"] for r in found) == 149 and sum(r["value"] for r in found) == 2998
+    assert sum("picks" in columns for columns in stored) == 1  # three groups have a choice: one round
+
+
+def test_a_better_choice_with_more_loss_is_found(spark):
+    # at price 1, group 1 loses 1 and group 2 loses 30; only the second is cheap enough
+    rows = [(1, 50, 100), (1, 49, 98), (2, 50, 100), (2, 10, 30)]
+    options = spark.createDataFrame(rows, "a long, cost long, value long")
+    found = frontiers.choose_within(options, ["a"], 60, 1.0, 64.0).collect()
+    assert sorted((r["a"], r["cost"]) for r in found) == [(1, 50), (2, 10)]
