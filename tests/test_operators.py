@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from seatplan.operators.blocks import packings
 from seatplan.operators.ordering import dense_rank_desc, number_within
 from seatplan.operators.packing import lower_bound, pack
 from seatplan.sources.parameters import SETTING_KEYS, load_parameters, read_settings
@@ -97,3 +98,10 @@ def test_packing_beats_first_fit_decreasing():
 
 def test_packing_oversized_block():
     assert pack([5, 11], 10) is None
+
+
+def test_cells_are_packed_by_many_tasks(spark):
+    blocks = spark.createDataFrame([(e, 1, c, 7 + c) for e in range(40) for c in range(3)], "escola_id long, serie_id long, cluster long, tamanho long")
+    tasks = packings(blocks, 20).select("escola_id", F.spark_partition_id().alias("task"))
+    assert tasks.select("task").distinct().count() > 1
+    assert tasks.select("escola_id").distinct().count() == 40
