@@ -33,7 +33,7 @@ def admitted_applicants(run: PlanningRun, seats: DataFrame | None = None) -> Dat
     """Result table ``sol_priorizacao_formulario``: admitted applicants with their class."""
     seats = seats if seats is not None else run.seated
     mine = seats.where(F.col("origem") == "formulario").select("cod", "turma_id")
-    return run.applicants.join(mine, "cod", "inner").select(
+    return run.applicant_details.join(mine, "cod", "inner").select(
         "id", "cpf", "nome", *CONTACT_COLUMNS, "turma_id", "status_id"
     )
 

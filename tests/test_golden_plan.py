@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from cases import golden
 from seatplan.plans import results
 from seatplan.plans.context import PlanningRun
+from seatplan.sources.tables import CONTACT_COLUMNS
 
 
 @pytest.fixture(scope="module")
@@ -145,3 +146,8 @@ def test_oversized_block_is_infeasible_with_cause(spark, tables_writer):
     causes = {(r["causa"], r["valor"], r["limite"]) for r in reports.feasibility_report(run).collect()}
     assert ("bloco_grande", 2, 1) in causes
     assert any(c[0] == "custo_minimo" and c[1] is None for c in causes)
+
+
+def test_waiting_lists_are_sorted_without_contacts(golden_run):
+    assert not {"nome", "cpf", *CONTACT_COLUMNS} & set(golden_run.ranked.columns)
+    assert {"nome", "cpf", *CONTACT_COLUMNS} <= set(golden_run.applicants.columns)
