@@ -80,3 +80,12 @@ def test_seat_history_of_a_student_who_leaves_and_returns(spark):
     left = spark.createDataFrame([(1, 7, day(15)), (2, 7, day(12)), (3, 7, None)], "desistencia_id bigint, aluno_id bigint, saiu_em timestamp_ntz")
     found = published.seat_history(runs, seats, left).orderBy("desde").collect()
     assert [(r["turma_id"], r["desde"], r["ate"]) for r in found] == [(5, day(1), day(12)), (6, day(20), None)]
+
+
+def test_only_admitted_forms_are_searched_for_contacts(spark, data_dir, tmp_path, monkeypatch):
+    searched = []
+    contacts = published.contacts_of
+    monkeypatch.setattr(published, "contacts_of", lambda aluno, forms, columns: searched.append(forms) or contacts(aluno, forms, columns))
+    jobs.year_rollover(spark, data_dir, str(tmp_path))
+    admitted = jobs._newest(spark, data_dir)[1].where("origem = 'formulario'").select("id")
+    assert searched[0].join(admitted, "id", "left_anti").isEmpty() and not searched[0].isEmpty()
