@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from ..functions.expressions import with_signup_time
 from ..operators import quality, rosters, waitlist
 from ..operators.classes import CELL
+from ..operators.ordering import keep
 from ..sources.parameters import RunSettings
 from ..sources.tables import SCHEMAS
 from .tables import VersionedTable
@@ -102,9 +103,10 @@ class SignupIntake:
             )
             self.tables["demand"].write(demand, batch_id)
         if "waitlist" in self.outputs:
-            total = roster_base.count()
-            pinned: list[DataFrame] = []
-            ranked = waitlist.rank_waitlist(rosters.add_signup_priority(roster_base, total), pinned=pinned)
+            # read by the count, the ranking of sign-up times and the numbering, none of which needs names or contacts
+            line = keep(roster_base.select("id", *CELL, "data_inscricao"))
+            pinned = [line]
+            ranked = waitlist.rank_waitlist(rosters.add_signup_priority(line, line.count()), pinned=pinned)
             self.tables["waitlist"].write(
                 ranked.select("escola_id", "serie_id", "id", "peso_inscricao", "posicao"), batch_id
             )

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same
+from seatplan.operators import waitlist
 from seatplan.plans.context import PlanningRun
 from seatplan.plans.sql_statements import statements
 from seatplan.sources.tables import read_table
@@ -78,3 +79,14 @@ def test_person_table_merge_is_idempotent(spark, odd_dir):
     table.merge(forms)
     table.merge(forms.where(F.col("id") % 2 == 0))
     assert_same(table.read(), odd_dir, statements()["applicant_person_merge"])
+
+
+def test_stream_ranks_without_names_and_contacts(spark, odd_dir, tmp_path, monkeypatch):
+    run = PlanningRun(spark, odd_dir)
+    seen = []
+    rank = waitlist.rank_waitlist
+    monkeypatch.setattr(waitlist, "rank_waitlist", lambda line, **given: seen.extend(line.columns) or rank(line, **given))
+    intake = SignupIntake(spark, str(tmp_path), run.inputs.serie, run.inputs.escola, run.settings, outputs=("waitlist",))
+    intake.merge_batch(read_table(spark, odd_dir, "formulario_inscricao"), 0)
+    assert "id" in seen and not {"nome", "cpf", "email_aluno"} & set(seen)
+    assert intake.table("waitlist").count() > 0
