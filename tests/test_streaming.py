@@ -10,6 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from cases import golden
 from compare import assert_same
 from seatplan.operators import waitlist
 from seatplan.plans.context import PlanningRun
@@ -81,12 +82,13 @@ def test_person_table_merge_is_idempotent(spark, odd_dir):
     assert_same(table.read(), odd_dir, statements()["applicant_person_merge"])
 
 
-def test_stream_ranks_without_names_and_contacts(spark, odd_dir, tmp_path, monkeypatch):
-    run = PlanningRun(spark, odd_dir)
+def test_stream_ranks_without_names_and_contacts(spark, tables_writer, tmp_path, monkeypatch):
+    folder = tables_writer(golden(budget=1000))
+    run = PlanningRun(spark, folder)
     seen = []
     rank = waitlist.rank_waitlist
     monkeypatch.setattr(waitlist, "rank_waitlist", lambda line, **given: seen.extend(line.columns) or rank(line, **given))
     intake = SignupIntake(spark, str(tmp_path), run.inputs.serie, run.inputs.escola, run.settings, outputs=("waitlist",))
-    intake.merge_batch(read_table(spark, odd_dir, "formulario_inscricao"), 0)
+    intake.merge_batch(read_table(spark, folder, "formulario_inscricao"), 0)
     assert "id" in seen and not {"nome", "cpf", "email_aluno"} & set(seen)
     assert intake.table("waitlist").count() > 0
