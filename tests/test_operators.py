@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from seatplan.operators.blocks import packings
-from seatplan.operators.ordering import dense_rank_desc, number_within
+from seatplan.operators.ordering import dense_rank_desc, dense_rank_time_desc, number_within
 from seatplan.operators.packing import lower_bound, pack
 from seatplan.sources.parameters import SETTING_KEYS, load_parameters, read_settings
 
@@ -105,3 +105,16 @@ def test_cells_are_packed_by_many_tasks(spark):
     tasks = packings(blocks, 20).select("escola_id", F.spark_partition_id().alias("task"))
     assert tasks.select("task").distinct().count() > 1
     assert tasks.select("escola_id").distinct().count() == 40
+
+
+def test_times_are_ranked_without_shuffling_their_rows(spark):
+    rng = random.Random(5)
+    times = [f"{d} {h:02}:{m:02}:{s:02}" for d in ("1969-12-31", "2020-02-29", "2020-03-01") for h in (0, 2, 23) for m in (0, 59) for s in (0, 3, 4, 59)]
+    texts = [None, *times, *rng.choices(times, k=40)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, t string").withColumn("t", F.col("t").cast("timestamp_ntz"))
+    ranked = dense_rank_time_desc(rows, "t", "r")
+    order = {t: i for i, t in enumerate(sorted(set(times), reverse=True), 1)}
+    assert {r["id"]: r["r"] for r in ranked.collect()} == {i: order.get(t) for i, t in enumerate(texts)}
+    # keys of shuffles are spans of the clock, never the times of the rows
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" in plan and "hashpartitioning(t#" not in plan
