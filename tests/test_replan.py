@@ -105,3 +105,19 @@ def test_stream_jobs_on_one_folder_all_see_every_form(spark, data_root, tmp_path
     data_dir = os.path.join(data_root, "sf0.001")
     roster, demand = (job(spark, data_dir, str(tmp_path)) for job in (q.signup_stream_intake, q.signup_stream_demand))
     assert demand.agg(F.sum("applicants")).first()[0] == roster.where("escola_id IS NOT NULL").count() > 0
+
+
+def test_only_applicants_within_reach_of_a_seat_are_stored(spark, monkeypatch):
+    # made up: one class of two seats, one student in it, and fifty applicants of whom one is admitted
+    cell = "escola_id long, serie_id long"
+    options = spark.createDataFrame([(1, 3, 1, 1)], f"{cell}, n long, k long")
+    blocks = spark.createDataFrame([(1, 3, 7, 1)], f"{cell}, cluster long, tamanho long")
+    enrolled = spark.createDataFrame([(5, 1, 3, 7)], f"id long, {cell}, cluster long")
+    ranked = spark.createDataFrame([(i, 1, 3, i, 51 - i) for i in range(1, 51)], f"id long, {cell}, posicao long, rank_inscricao long")
+    classes = spark.createDataFrame([(9, 1, 3)], f"turma_id long, {cell}")
+    before = spark.createDataFrame([("matriculado", 5, 9), ("formulario", 2, 9)], "origem string, id long, turma_id long")
+    stored, store = [], keeping.store
+    monkeypatch.setattr(keeping, "store", lambda df: stored.append(store(df)) or stored[-1])
+    seats = keeping.seats_keeping_most(options, blocks, enrolled, ranked, classes, before, 2)
+    assert {tuple(r) for r in seats.collect()} == {("matriculado", 5, 9), ("formulario", 1, 9)}
+    assert max(df.count() for df in stored) <= 2
