@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators import classes
+from ..operators import classes, rosters
 from ..operators.allocation import Allocation, choices_at_price
 from ..sources.tables import CONTACT_COLUMNS
 from .context import PlanningRun
@@ -32,8 +32,8 @@ def placed_enrolled(run: PlanningRun, seats: DataFrame | None = None) -> DataFra
 def admitted_applicants(run: PlanningRun, seats: DataFrame | None = None) -> DataFrame:
     """Result table ``sol_priorizacao_formulario``: admitted applicants with their class."""
     seats = seats if seats is not None else run.seated
-    mine = seats.where(F.col("origem") == "formulario").select("cod", "turma_id")
-    return run.applicant_details.join(mine, "cod", "inner").select(
+    mine = seats.where(F.col("origem") == "formulario").select("id", "turma_id")
+    return rosters.with_form_details(mine, run.inputs.formulario_inscricao).select(
         "id", "cpf", "nome", *CONTACT_COLUMNS, "turma_id", "status_id"
     )
 
