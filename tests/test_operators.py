@@ -118,3 +118,25 @@ def test_times_are_ranked_without_shuffling_their_rows(spark):
     # keys of shuffles are spans of the clock, never the times of the rows
     plan = ranked._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning" in plan and "hashpartitioning(t#" not in plan
+
+
+def test_class_options_of_a_large_cell_take_little_room(spark, tmp_path):
+    from seatplan.operators.classes import person_class_options
+
+    cell = (F.lit(7).cast("bigint").alias("escola_id"), F.lit(3).cast("bigint").alias("serie_id"))
+    code = lambda kind: F.concat(F.lit(kind), F.col("id").cast("string")).alias("cod")
+    enrolled = spark.range(20).select(code("matriculado_"), *cell)
+    applicants = spark.range(280).select(code("formulario_"), *cell)
+    elsewhere = spark.range(3).select(code("longe_"), F.lit(None).cast("bigint").alias("escola_id"), cell[1])
+    candidates = spark.range(1, 12001).select(F.col("id").alias("turma_id"), F.lit(None).cast("string").alias("nome"), *cell)
+    folder = tmp_path / "options"
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        person_class_options(enrolled, applicants.unionByName(elsewhere), candidates).write.parquet(str(folder))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    rows = spark.read.parquet(str(folder))
+    assert rows.count() == rows.select("cod", "turma_id").distinct().count() == 300 * 12000
+    assert rows.select("cod").distinct().count() == 300
+    assert sum(f.stat().st_size for f in folder.glob("*.parquet")) < 300 * 12000 / 4
